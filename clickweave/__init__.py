@@ -9,4 +9,13 @@ named jobs over a folder of Parquet tables, and ``streaming`` holds the
 Structured Streaming forms.
 """
 
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run in Python workers (per-task maps, grouped pandas steps,
+# stateful processors) are shipped by value, so executors need not have this
+# package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+
 __all__ = ["session"]

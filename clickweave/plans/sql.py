@@ -92,3 +92,18 @@ FROM click_log GROUP BY user_name
 """
 
 ROWTIME_VIEW_SQL = "SELECT user_name, url, make_timestamp(ts_ms * 1000) AS rt FROM click_log"
+
+SQL_SCALAR_UDF_SQL = """
+SELECT arrival_seq,
+  CASE WHEN user_name IS NULL THEN NULL ELSE CAST((list_reduce(list_prepend(0::BIGINT,
+    flatten(list_transform(range(1, length(user_name) + 1), lambda i:
+      CASE WHEN unicode(substr(user_name, i::BIGINT, 1)) < 65536
+           THEN [unicode(substr(user_name, i::BIGINT, 1))::BIGINT]
+           ELSE [55296 + ((unicode(substr(user_name, i::BIGINT, 1)) - 65536) >> 10),
+                 56320 + ((unicode(substr(user_name, i::BIGINT, 1)) - 65536) & 1023)]::BIGINT[]
+      END))),
+    lambda h, u: (h * 31 + u) % 4294967296) + 2147483648) % 4294967296 - 2147483648 AS INTEGER)
+  END AS hash,
+  user_name, url
+FROM click_log
+"""
