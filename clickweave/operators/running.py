@@ -60,17 +60,26 @@ def count_changelog(df: DataFrame, key: str, counted: str, order_col: str = "arr
 
     A key's first row inserts (``+I``) its count; each later row that changes the
     count retracts the old value (``-U``) and adds the new one (``+U``).  Rows
-    that do not change the count (``counted`` null) emit nothing.
+    that do not change the count (``counted`` null) emit nothing.  Null keys
+    form one group.
     """
     out = keyed_running(df, [count_of("__cnt", F.col(counted)), count_of("__rows")], key,
                         order_col=order_col, **kw)
-    changed = F.col(counted).isNotNull()
+    return changelog_records(out, key, counted, order_col)
+
+
+def changelog_records(counted: DataFrame, key: str, counted_col: str,
+                      order_col: str = "arrival_seq") -> DataFrame:
+    """Turn running ``__cnt`` (count so far) and ``__rows`` (rows so far) into change rows."""
+    changed = F.col(counted_col).isNotNull()
     first = F.col("__rows") == 1
-    records = F.when(first, F.array(F.struct(F.lit("+I").alias("op"), F.col("__cnt").alias("cnt")))) \
-        .when(changed, F.array(
-            F.struct(F.lit("-U").alias("op"), (F.col("__cnt") - 1).alias("cnt")),
-            F.struct(F.lit("+U").alias("op"), F.col("__cnt").alias("cnt")))) \
-        .otherwise(F.array().cast("array<struct<op:string,cnt:bigint>>"))
-    return (out.select(order_col, key, F.explode(records).alias("__rec"))
+    rec = "array<struct<op:string,cnt:bigint>>"
+    records = (F.when(first, F.array(F.struct(F.lit("+I").alias("op"),
+                                              F.col("__cnt").alias("cnt"))))
+               .when(changed, F.array(
+                   F.struct(F.lit("-U").alias("op"), (F.col("__cnt") - 1).alias("cnt")),
+                   F.struct(F.lit("+U").alias("op"), F.col("__cnt").alias("cnt"))))
+               .otherwise(F.array().cast(rec)))
+    return (counted.select(order_col, key, F.explode(records).alias("__rec"))
             .select(order_col, F.col("__rec.op").alias("op"), key,
                     F.col("__rec.cnt").alias("cnt")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # RocksDB is required by transformWithStateInPandas and keeps large state off-heap.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,9 +30,27 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return None
 
 
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the cluster's checkpoint folder and cut its lineage.
+
+    Uses the folder named by ``spark.checkpoint.dir``; a lost executor cannot
+    lose the checkpointed data, unlike a local checkpoint.
+    """
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    if root is None:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "clickweave", extra: dict | None = None) -> SparkSession:
-    """A session configured the way the library expects.
+                  app_name: str = "clickweave", extra: dict | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
+    """A session configured the way the library expects (for local runs and tests).
+
+    ``checkpoint_dir`` sets ``spark.checkpoint.dir`` for sessions that have none.
 
     Adaptive execution re-plans joins and coalesces small shuffle partitions
     at runtime, RocksDB holds streaming state, and the UI stays off.
@@ -51,6 +69,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
         .config("spark.driver.memory", os.environ.get("CLICKWEAVE_DRIVER_MEMORY", "8g"))
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

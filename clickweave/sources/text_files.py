@@ -46,10 +46,10 @@ def read_text_lines_stream(spark: SparkSession, path: str, root: str | None = No
     file must fit in a task; files arrive in the order of their names.
     """
     root_uri = _as_uri(root or path)
-    reader = spark.readStream.option("wholetext", "true")
+    reader = spark.readStream.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.text(path).select(F.col("value").alias("__text"),
+    files = reader.text(path, wholetext=True).select(F.col("value").alias("__text"),
                                      F.col("_metadata.file_path").alias("__path"))
     return files.select(
         _relative(F.col("__path"), root_uri).alias("file_name"),

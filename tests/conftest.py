@@ -15,8 +15,9 @@ def data_root() -> str:
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[8]", shuffle_partitions=8)
+def spark(tmp_path_factory):
+    checkpoints = str(tmp_path_factory.mktemp("checkpoints"))
+    session = build_session("local[8]", shuffle_partitions=8, checkpoint_dir=checkpoints)
     yield session
     session.stop()
 
