@@ -29,17 +29,23 @@ def space_split_tokens(line) -> Column:
 def java_string_hash(s) -> Column:
     """Java's ``String.hashCode``: h = 31 * h + unit over UTF-16 code units, signed 32-bit.
 
-    Computed with built-in expressions: the UTF-16BE bytes are cut into 4-hex-digit
-    code units and folded modulo 2^32, then re-signed.  Null stays null.
+    Computed with built-in expressions over code points: a code point above
+    U+FFFF contributes its two surrogate units.  Folded modulo 2^32, then
+    re-signed.  Null stays null.
     """
     s = _col(s)
-    units = F.regexp_extract_all(F.hex(F.encode(s, "UTF-16BE")), F.lit("(.{4})"), 1)
-    folded = F.aggregate(
-        units,
-        F.lit(0).cast("bigint"),
-        lambda h, u: F.pmod(h * 31 + F.conv(u, 16, 10).cast("bigint"), F.lit(4294967296)),
-    )
-    signed = F.when(folded >= F.lit(2147483648), folded - F.lit(4294967296)).otherwise(folded)
+    points = F.transform(F.sequence(F.lit(1), F.char_length(s)),
+                         lambda i: F.ascii(F.substring(s, i, F.lit(1))))
+    m = F.lit(4294967296)
+
+    def step(h, c):
+        high = F.lit(55296) + F.floor((c - 65536) / 1024).cast("bigint")
+        low = F.lit(56320) + F.pmod(c - 65536, F.lit(1024))
+        return F.when(c < 65536, F.pmod(h * 31 + c, m)).otherwise(
+            F.pmod(h * 961 + high * 31 + low, m))
+
+    folded = F.aggregate(points, F.lit(0).cast("bigint"), step)
+    signed = F.pmod(folded + F.lit(2147483648), m) - F.lit(2147483648)
     return F.when(s.isNull(), F.lit(None)).otherwise(signed).cast("int")
 
 

@@ -47,23 +47,60 @@ def deadline_chain_reports(clicks: DataFrame, key: str, delay_ms: int,
 
     Clicks are first reduced to one row per (key, time) with its count, which a
     hot key cannot blow up (a key has at most one row per distinct millisecond).
-    The chain itself is a loop of binary searches per key, one step per deadline.
+    Rows are then hash-partitioned by key and sorted; each partition advances
+    the chains of all its keys together, one deadline per vectorised step.
     """
     per_time = (clicks.where(F.col(key).isNotNull() & F.col(time_col).isNotNull())
                 .groupBy(key, time_col).agg(F.count(F.lit(1)).alias("__n")))
+    laid_out = per_time.repartition(key).sortWithinPartitions(key, time_col)
 
-    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(time_col)
-        times = pdf[time_col].to_numpy(dtype=np.int64)
-        cumulative = np.cumsum(pdf["__n"].to_numpy(dtype=np.int64))
-        deadlines, counts = [], []
-        i = 0
-        while i < len(times):
+    def chains(batches):
+        parts = list(batches)
+        if not parts:
+            return
+        pdf = pd.concat(parts, ignore_index=True)
+        if pdf.empty:
+            return
+        yield chain_partition(pdf, key, time_col, delay_ms)
+
+    return laid_out.mapInPandas(chains, _chain_schema(key))
+
+
+def chain_partition(pdf: pd.DataFrame, key: str, time_col: str, delay_ms: int) -> pd.DataFrame:
+    """Deadline chains of every key in a frame sorted by (key, time)."""
+    codes, keys = pd.factorize(pdf[key], sort=False)
+    times = pdf[time_col].to_numpy(dtype=np.int64)
+    counts = pdf["__n"].to_numpy(dtype=np.int64)
+    n = len(times)
+    starts = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]])
+    ends = np.r_[starts[1:], n]
+    cumulative = np.cumsum(counts)
+    before = np.r_[0, cumulative[:-1]][starts]          # clicks before each key's rows
+    lo = times.min()
+    width = int(times.max() - lo) + delay_ms + 2
+    if len(starts) * width < (1 << 62):
+        group = np.repeat(np.arange(len(starts)), ends - starts)
+        order_key = group.astype(np.int64) * width + (times - lo)
+        g = np.arange(len(starts))
+        cur = starts.copy()
+        out_g, out_d, out_pv = [], [], []
+        while len(g):
+            deadline = times[cur] + delay_ms
+            j = np.searchsorted(order_key, g.astype(np.int64) * width + (deadline - lo), "right")
+            out_g.append(g)
+            out_d.append(deadline)
+            out_pv.append(cumulative[j - 1] - before[g])
+            alive = j < ends[g]
+            g, cur = g[alive], j[alive]
+        gs = np.concatenate(out_g)
+        return pd.DataFrame({key: keys[codes[starts[gs]]], "deadline_ms": np.concatenate(out_d),
+                             "pv": np.concatenate(out_pv)})
+    rows = []
+    for s0, e0, b0 in zip(starts, ends, before):
+        i = s0
+        while i < e0:
             deadline = int(times[i]) + delay_ms
-            j = int(np.searchsorted(times, deadline, side="right"))
-            deadlines.append(deadline)
-            counts.append(int(cumulative[j - 1]))
+            j = int(np.searchsorted(times[s0:e0], deadline, side="right")) + s0
+            rows.append((keys[codes[s0]], deadline, int(cumulative[j - 1] - b0)))
             i = j
-        return pd.DataFrame({key: pdf[key].iloc[0], "deadline_ms": deadlines, "pv": counts})
-
-    return per_time.groupBy(key).applyInPandas(chain, _chain_schema(key))
+    return pd.DataFrame(rows, columns=[key, "deadline_ms", "pv"])

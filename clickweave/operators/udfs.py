@@ -20,11 +20,15 @@ from pyspark.sql import types as T
 
 log = logging.getLogger(__name__)
 
-# Java's String.hashCode as a SQL expression over the argument ``s``.
+# Java's String.hashCode as a SQL expression over the argument ``s``: fold the
+# UTF-16 code units (a code point above U+FFFF is a surrogate pair) modulo 2^32,
+# then re-sign to 32 bits.
 JAVA_STRING_HASH_BODY = (
-    "CASE WHEN s IS NULL THEN NULL ELSE CAST(("
-    "aggregate(regexp_extract_all(hex(encode(s, 'UTF-16BE')), '(.{4})', 1), CAST(0 AS BIGINT), "
-    "(h, u) -> pmod(h * 31 + CAST(conv(u, 16, 10) AS BIGINT), 4294967296)) "
+    "CASE WHEN s IS NULL THEN NULL ELSE CAST((aggregate("
+    "transform(sequence(1, char_length(s)), i -> ascii(substr(s, i, 1))), CAST(0 AS BIGINT), "
+    "(h, c) -> CASE WHEN c < 65536 THEN pmod(h * 31 + c, 4294967296) "
+    "ELSE pmod(h * 961 + (55296 + ((c - 65536) div 1024)) * 31 "
+    "+ (56320 + pmod(c - 65536, 1024)), 4294967296) END) "
     "+ 2147483648) % 4294967296 - 2147483648 AS INT) END"
 )
 

@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.csv import quote_field
 from clickweave.functions.text import hour_bucket
-from clickweave.functions.utf8 import decode_utf8
 from clickweave.operators.dedup import drop_retries
 from clickweave.operators.event_time import assign_windows
 from clickweave.operators.windows import window_uv_pv
-from clickweave.sources.broker import (APP_NOTES, parse_web_clicks, topic_strings,
-                                       valid_web_clicks)
+from clickweave.sources.broker import (APP_NOTES, parse_web_clicks, quarantined_records,
+                                       topic_strings, valid_web_clicks)
 from clickweave.sources.tables import broker_records
 
 RELAY_TOPIC = "clicks"
@@ -90,3 +89,9 @@ def ingest_clicks(records: DataFrame) -> DataFrame:
 def click_ingest_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean click table an ingest of the web-click topic produces."""
     return ingest_clicks(broker_records(spark, data_dir))
+
+
+def click_ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invalid non-null web-click records the ingest sets aside, with the reason."""
+    return quarantined_records(parse_web_clicks(broker_records(spark, data_dir))).select(
+        "partition", "offset", "reason", "value")
