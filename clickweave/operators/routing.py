@@ -18,8 +18,12 @@ def equals_exactly(col: str, value: str) -> Column:
 
 
 def keep_user(df: DataFrame, name: str, col: str = "user_name") -> DataFrame:
-    """Rows whose ``col`` equals ``name`` exactly (case, spaces and Unicode form matter)."""
-    return df.where(equals_exactly(col, name))
+    """Rows whose ``col`` equals ``name`` exactly (case, spaces and Unicode form matter).
+
+    A plain equality: a null compares as unknown and is filtered out, and the
+    predicate reaches the Parquet scan, which skips row groups by statistics.
+    """
+    return df.where(F.col(col) == F.lit(name))
 
 
 def route_exclusive(df: DataFrame, routes: list[tuple[str, str]], default: str = "main",

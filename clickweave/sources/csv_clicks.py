@@ -64,8 +64,14 @@ def read_click_csv_stream(spark: SparkSession, path: str,
 
 
 def read_written_clicks(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV parts written by ``clickweave.sinks.files.append_csv`` with the same schema."""
+    """Read CSV parts written by ``clickweave.sinks.files.append_csv`` with the same schema.
+
+    Strings are never null in the click table, so no field text stands for null
+    and an empty field reads back as an empty string.
+    """
     return (spark.read.schema(CLICK_CSV_SCHEMA)
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
+            .option("nullValue", "\u0000")
+            .option("emptyValue", "")
             .csv(path))
