@@ -51,3 +51,30 @@ def window_counts_per_key(pairs: DataFrame, key: str) -> DataFrame:
     """Rows per key and window (null keys are counted nowhere)."""
     return (pairs.where(F.col(key).isNotNull())
             .groupBy(key, *WINDOW_COLS).agg(F.count(F.lit(1)).alias("pv")))
+
+
+def window_aggregate(pairs: DataFrame, aggs: dict, key: str | None = None,
+                     finish: dict | None = None) -> DataFrame:
+    """A user-defined incremental window aggregate with an optional last step.
+
+    ``aggs`` maps output names to aggregate Columns (the accumulator: built-in
+    aggregates merge partially before the shuffle); ``finish`` maps names to
+    Columns over the key, the window bounds and the accumulators, like a
+    process-window step that sees the key and the window.
+    """
+    group = ([key] if key else []) + WINDOW_COLS
+    out = pairs.groupBy(*group).agg(*[c.alias(n) for n, c in aggs.items()])
+    for name, col in (finish or {}).items():
+        out = out.withColumn(name, col)
+    return out
+
+
+def window_apply(pairs: DataFrame, fn, schema, key: str | None = None) -> DataFrame:
+    """A user function over all rows of one key and window (pandas in, pandas out).
+
+    Each (key, window) group goes whole to one Python call, so use it for
+    logic that cannot be an incremental aggregate; groups are as large as a
+    key's rows in one window.
+    """
+    group = ([key] if key else []) + WINDOW_COLS
+    return pairs.groupBy(*group).applyInPandas(fn, schema)

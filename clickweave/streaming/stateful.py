@@ -344,3 +344,12 @@ def wall_clock_timers_stream(clicks: DataFrame, delay_ms: int = 10_000) -> DataF
     return keyed.groupBy("__all").transformWithStateInPandas(
         statefulProcessor=DelayTimerProcessor(delay_ms, processing_time=True),
         outputStructType=TIMER_OUTPUT, outputMode="Append", timeMode="ProcessingTime")
+
+
+def keyed_process(stream: DataFrame, keys: list[str], processor: StatefulProcessor,
+                  output_schema: T.StructType | str, time_mode: str = "None") -> DataFrame:
+    """Run a user's StatefulProcessor per key: value, list and map state, event- or
+    processing-time timers, and the current key, with state kept in the checkpoint."""
+    return stream.groupBy(*keys).transformWithStateInPandas(
+        statefulProcessor=processor, outputStructType=output_schema,
+        outputMode="Append", timeMode=time_mode)

@@ -133,3 +133,21 @@ def test_event_line_and_timestamp_text(spark):
                    "Event{user='null', url='o'x', timestamp=1970-01-01 00:00:03.5}",
                    "Event{user='b', url='null', timestamp=1970-01-01 00:00:01.23}"]
     assert df.select(timestamp_text(F.lit(5)).alias("x")).first().x.endswith(".005")
+
+
+def test_window_aggregate_and_apply(spark):
+    import pandas as pd
+    from clickweave.operators.windows import window_aggregate, window_apply
+
+    pairs = windowed_clicks(clicks(spark, ORDERED), 10000, 5000, 0).where(~F.col("is_late"))
+    agg = window_aggregate(pairs, {"pv": F.count(F.lit(1)), "uv": F.size(F.collect_set("user_name"))},
+                           finish={"ratio": F.col("uv") / F.col("pv")})
+    got = {r.window_start_ms: r.ratio for r in agg.collect()}
+    assert got[-5000] == 3 / 4 and got[0] == 1 / 3 and got[15000] == 1.0
+
+    def summarise(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"window_start_ms": [pdf["window_start_ms"].iloc[0]],
+                             "users": [",".join(sorted(set(pdf["user_name"])))]})
+
+    applied = window_apply(pairs, summarise, "window_start_ms long, users string")
+    assert {r.window_start_ms: r.users for r in applied.collect()}[5000] == "Bob,Mary"
