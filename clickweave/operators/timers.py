@@ -104,3 +104,83 @@ def chain_partition(pdf: pd.DataFrame, key: str, time_col: str, delay_ms: int) -
             rows.append((keys[codes[s0]], deadline, int(cumulative[j - 1] - b0)))
             i = j
     return pd.DataFrame(rows, columns=[key, "deadline_ms", "pv"])
+
+
+def _fired_schema(key: str) -> T.StructType:
+    return T.StructType([T.StructField(key, T.StringType()),
+                         T.StructField("deadline_ms", T.LongType()),
+                         T.StructField("pv", T.LongType()),
+                         T.StructField("fired_after_seq", T.LongType())])
+
+
+def as_fired_reports(clicks: DataFrame, key: str, delay_ms: int, order_col: str = "arrival_seq",
+                     time_col: str = "ts_ms") -> DataFrame:
+    """Timer reports as a streaming job prints them, with a watermark after every click.
+
+    Clicks apply in ``order_col`` order; the watermark after a click is the
+    largest event time so far minus 1 ms.  A key's click that finds no timer
+    pending sets one at its time + delay; the timer fires after the first click
+    (any key) that lifts the watermark to it, and reports the key's clicks that
+    arrived by then, that click included.  The key's next click sets the next
+    timer.  Timers still pending at the end of input fire then
+    (``fired_after_seq`` null).
+
+    The firing click of each candidate timer is an as-of lookup: the smallest
+    order value whose running maximum time reaches time + delay + 1, found with
+    a running minimum over a union of running maxima and lookups sorted by
+    time, in blocks.  The per-key chain then runs per partition, vectorised.
+    """
+    from clickweave.operators.event_time import with_max_event_time
+    from clickweave.operators.scan import min_of, running, sequence_blocks
+
+    timed = clicks.where(F.col(time_col).isNotNull())
+    maxima = with_max_event_time(timed.select(order_col, time_col), order_col, time_col,
+                                 before_col=None, through_col="__m")
+    marks = maxima.select((-F.col("__m")).alias("__v"), F.lit(0).alias("__kind"),
+                          F.col(order_col).alias("__s"),
+                          F.lit(None).cast("bigint").alias("__q"))
+    asks = (timed.where(F.col(key).isNotNull())
+            .select((-(F.col(time_col) + F.lit(delay_ms + 1))).alias("__v"),
+                    F.lit(1).alias("__kind"), F.lit(None).cast("bigint").alias("__s"),
+                    F.col(order_col).alias("__q")))
+    both = marks.unionByName(asks)
+    blk = sequence_blocks(both, "__v")
+    looked = running(both, [min_of("__first", F.col("__s"))], ["__v", "__kind"], [blk])
+    fire = looked.where(F.col("__kind") == 1).select(
+        F.col("__q").alias(order_col), F.col("__first").alias("__fire_from"))
+    cand = (timed.where(F.col(key).isNotNull()).select(key, order_col, time_col)
+            .join(fire, order_col)
+            .withColumn("__fire", F.when(F.col("__fire_from").isNotNull(),
+                                         F.greatest(F.col(order_col), F.col("__fire_from")))))
+    laid_out = cand.repartition(key).sortWithinPartitions(key, order_col)
+
+    def fired(batches):
+        parts = list(batches)
+        if parts:
+            pdf = pd.concat(parts, ignore_index=True)
+            if not pdf.empty:
+                yield fired_partition(pdf, key, order_col, time_col, delay_ms)
+
+    return laid_out.mapInPandas(fired, _fired_schema(key))
+
+
+def fired_partition(pdf: pd.DataFrame, key: str, order_col: str, time_col: str,
+                    delay_ms: int) -> pd.DataFrame:
+    """Per key in a frame sorted by (key, order): timers set, fired and reported in turn."""
+    rows = []
+    for name, grp in pdf.groupby(key, sort=False):
+        seqs = grp[order_col].to_numpy(dtype=np.int64)
+        times = grp[time_col].to_numpy(dtype=np.int64)
+        fire = grp["__fire"].to_numpy(dtype="float64")
+        i, n = 0, len(seqs)
+        while i < n:
+            deadline = int(times[i]) + delay_ms
+            if np.isnan(fire[i]):
+                rows.append((name, deadline, n, None))
+                break
+            at = int(fire[i])
+            j = int(np.searchsorted(seqs, at, side="right"))
+            rows.append((name, deadline, j, at))
+            i = j
+    return pd.DataFrame(rows, columns=[key, "deadline_ms", "pv", "fired_after_seq"]).astype(
+        {"deadline_ms": "int64", "pv": "int64", "fired_after_seq": "Int64"})

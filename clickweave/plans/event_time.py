@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.operators.event_time import with_watermark_flags
-from clickweave.operators.timers import deadline_chain_reports, delay_timer_records
+from clickweave.operators.timers import (as_fired_reports, deadline_chain_reports,
+                                         delay_timer_records)
 from clickweave.sources.tables import click_log
 
 
@@ -51,6 +52,17 @@ def periodic_user_pv(spark: SparkSession, data_dir: str, delay_ms: int = 10_000)
     return deadline_chain_reports(clicks, "user_name", delay_ms)
 
 
+def periodic_user_pv_as_fired(spark: SparkSession, data_dir: str,
+                              delay_ms: int = 10_000) -> DataFrame:
+    """Each user's cumulative clicks as printed when their 10 s timer fires.
+
+    Unlike ``periodic_user_pv``, the count holds whatever had arrived when the
+    watermark (after every click) reached the deadline, late clicks included.
+    """
+    clicks = click_log(spark, data_dir).select("arrival_seq", "user_name", "ts_ms")
+    return as_fired_reports(clicks, "user_name", delay_ms)
+
+
 _WATERMARK_SQL = """
 WITH c AS (
   SELECT arrival_seq, ts_ms,

@@ -151,3 +151,46 @@ def test_window_aggregate_and_apply(spark):
 
     applied = window_apply(pairs, summarise, "window_start_ms long, users string")
     assert {r.window_start_ms: r.users for r in applied.collect()}[5000] == "Bob,Mary"
+
+
+def test_as_fired_reports_follow_arrival_order(spark):
+    from clickweave.operators.timers import as_fired_reports
+
+    rows = as_fired_reports(clicks(spark, ORDERED), "user_name", 10000).collect()
+    got = {(r.user_name, r.deadline_ms, r.pv, r.fired_after_seq) for r in rows}
+    # With a watermark after every click, Bob's 13000 timer fires only after the
+    # click at 15000 (arrival 12), which is counted: the reference prints 8.
+    assert ("Bob", 13000, 8, 12) in got
+    assert got == {("Mary", 11000, 3, 11), ("Alice", 12000, 1, 11), ("Bob", 13000, 8, 12)}
+
+
+def test_as_fired_reports_match_row_by_row_simulation(spark):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from clickweave.plans.event_time import periodic_user_pv_as_fired
+    from tests.conftest import data_root
+
+    data_dir = os.path.join(data_root(), "odd")
+    rows = sorted(pq.read_table(os.path.join(data_dir, "click_log.parquet")).to_pylist(),
+                  key=lambda r: r["arrival_seq"])
+    counts, pending, reports, high = {}, {}, set(), None
+    for r in rows:
+        if r["ts_ms"] is None:
+            continue
+        user = r["user_name"]
+        if user is not None:
+            counts[user] = counts.get(user, 0) + 1
+            if user not in pending:
+                pending[user] = r["ts_ms"] + 10000
+        high = r["ts_ms"] if high is None else max(high, r["ts_ms"])
+        for u, deadline in list(pending.items()):
+            if deadline <= high - 1:
+                reports.add((u, deadline, counts[u], r["arrival_seq"]))
+                del pending[u]
+    for u, deadline in pending.items():
+        reports.add((u, deadline, counts[u], None))
+    got = {(r.user_name, r.deadline_ms, r.pv, r.fired_after_seq)
+           for r in periodic_user_pv_as_fired(spark, data_dir).collect()}
+    assert got == reports
