@@ -89,3 +89,43 @@ def windowed_clicks(clicks: DataFrame, size_ms: int, slide_ms: int, delay_ms: in
                                 rows_per_block=rows_per_block)
     pairs = assign_windows(timed, size_ms, slide_ms, time_col)
     return pairs.withColumn("is_late", late_condition(delay_ms))
+
+
+def kept_window_weights(clicks: DataFrame, size_ms: int, slide_ms: int, delay_ms: int,
+                        keep: list[str], order_col: str = "arrival_seq", time_col: str = "ts_ms",
+                        rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """Kept (row, window) pairs, pre-aggregated: ``keep`` columns, window bounds, ``weight``.
+
+    A click belongs to the windows starting at its last slide start and the
+    fan-out - 1 starts before it; the late rule keeps exactly the first
+    ``kept`` of them (the latest windows), where ``kept`` follows from the
+    click's time and the largest earlier time.  Clicks are counted per
+    (keep columns, slide start, kept) before the fan-out, so the expansion
+    multiplies groups, not clicks.
+    """
+    timed = clicks.where(F.col(time_col).isNotNull())
+    timed = with_max_event_time(timed, order_col, time_col, "__before",
+                                rows_per_block=rows_per_block)
+    t = F.col(time_col)
+    fan_out = math.ceil(size_ms / slide_ms)
+    last_start = t - F.pmod(t, F.lit(slide_ms))
+    # Window k (start = last_start - k * slide) is kept while its end exceeds
+    # before - delay: k < (last_start + size - before + delay) / slide.
+    room = last_start + F.lit(size_ms) - F.col("__before") + F.lit(delay_ms)
+    kept = F.when(F.col("__before").isNull(), F.lit(fan_out)).otherwise(
+        F.least(F.lit(fan_out), F.greatest(F.lit(0), F.ceil(room / F.lit(slide_ms)).cast("int"))))
+    grouped = (timed.select(*keep, last_start.alias("__last"), kept.alias("__kept"),
+                            t.alias("__t"))
+               .where(F.col("__kept") > 0))
+    if size_ms % slide_ms:
+        # Windows that do not contain the click depend on its exact time.
+        grouped = grouped.groupBy(*keep, "__last", "__kept", "__t").agg(
+            F.count(F.lit(1)).alias("weight"))
+    else:
+        grouped = grouped.groupBy(*keep, "__last", "__kept").agg(F.count(F.lit(1)).alias("weight"))
+    out = (grouped.withColumn("__k", F.explode(F.sequence(F.lit(0), F.col("__kept") - 1)))
+           .withColumn("window_start_ms", F.col("__last") - F.col("__k") * slide_ms)
+           .withColumn("window_end_ms", F.col("window_start_ms") + F.lit(size_ms)))
+    if size_ms % slide_ms:
+        out = out.where(F.col("window_end_ms") > F.col("__t"))
+    return out.select(*keep, "window_start_ms", "window_end_ms", "weight")

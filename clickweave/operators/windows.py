@@ -15,19 +15,24 @@ from pyspark.sql import functions as F
 WINDOW_COLS = ["window_start_ms", "window_end_ms"]
 
 
+def _weight(pairs: DataFrame, weight: str | None):
+    return F.sum(weight) if weight else F.count(F.lit(1))
+
+
 def window_uv_pv(pairs: DataFrame, key: str | None = None, visitor: str = "user_name",
-                 with_users: bool = False) -> DataFrame:
+                 with_users: bool = False, weight: str | None = None) -> DataFrame:
     """pv (rows) and uv (distinct non-null visitors) per window, optionally per key.
 
-    ``pairs`` holds one row per kept (row, window).  With ``with_users`` the sorted
-    distinct visitors are returned as ``users``.
+    ``pairs`` holds one row per kept (row, window), or pre-aggregated rows whose
+    ``weight`` column counts rows.  With ``with_users`` the sorted distinct
+    visitors are returned as ``users``.
     """
     group = ([key] if key else []) + WINDOW_COLS
     if key == visitor:
         # Under a visitor key each group holds exactly one visitor.
-        return (pairs.groupBy(*group).agg(F.count(F.lit(1)).alias("pv"))
+        return (pairs.groupBy(*group).agg(_weight(pairs, weight).alias("pv"))
                 .withColumn("uv", F.lit(1).cast("bigint")))
-    per_visitor = pairs.groupBy(*group, visitor).agg(F.count(F.lit(1)).alias("__n"))
+    per_visitor = pairs.groupBy(*group, visitor).agg(_weight(pairs, weight).alias("__n"))
     aggs = [F.sum("__n").alias("pv"), F.count(visitor).alias("uv")]
     if with_users:
         aggs.append(F.sort_array(F.collect_list(visitor)).alias("users"))
@@ -35,7 +40,7 @@ def window_uv_pv(pairs: DataFrame, key: str | None = None, visitor: str = "user_
 
 
 def window_pv_approx_uv(pairs: DataFrame, visitor: str = "user_name",
-                        rsd: float = 0.02) -> DataFrame:
+                        rsd: float = 0.02, weight: str | None = None) -> DataFrame:
     """Exact pv and a HyperLogLog++ estimate of distinct visitors per window.
 
     The sketch merges across partitions in any order, so the estimate does not
@@ -43,14 +48,14 @@ def window_pv_approx_uv(pairs: DataFrame, visitor: str = "user_name",
     many visitors it holds.  rsd 0.02 keeps every window well inside 15%.
     """
     return pairs.groupBy(*WINDOW_COLS).agg(
-        F.count(F.lit(1)).alias("pv"),
+        _weight(pairs, weight).alias("pv"),
         F.approx_count_distinct(visitor, rsd).alias("uv_approx"))
 
 
-def window_counts_per_key(pairs: DataFrame, key: str) -> DataFrame:
+def window_counts_per_key(pairs: DataFrame, key: str, weight: str | None = None) -> DataFrame:
     """Rows per key and window (null keys are counted nowhere)."""
     return (pairs.where(F.col(key).isNotNull())
-            .groupBy(key, *WINDOW_COLS).agg(F.count(F.lit(1)).alias("pv")))
+            .groupBy(key, *WINDOW_COLS).agg(_weight(pairs, weight).alias("pv")))
 
 
 def window_aggregate(pairs: DataFrame, aggs: dict, key: str | None = None,

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.functions.text import window_report_line
-from clickweave.operators.event_time import windowed_clicks
+from clickweave.operators.event_time import kept_window_weights, windowed_clicks
 from clickweave.operators.scan import DEFAULT_ROWS_PER_BLOCK
 from clickweave.operators.windows import (window_counts_per_key, window_pv_approx_uv,
                                           window_uv_pv)
@@ -32,33 +32,40 @@ def kept_pairs(spark: SparkSession, data_dir: str, size_ms: int, slide_ms: int,
     return pairs.where(~F.col("is_late"))
 
 
+def kept_weights(spark: SparkSession, data_dir: str, size_ms: int, slide_ms: int,
+                 delay_ms: int) -> DataFrame:
+    """Kept (user, window) click counts, pre-aggregated before the window fan-out."""
+    clicks = click_log(spark, data_dir).select("arrival_seq", "user_name", "ts_ms")
+    return kept_window_weights(clicks, size_ms, slide_ms, delay_ms, ["user_name"])
+
+
 def tumbling_user_click_count(spark: SparkSession, data_dir: str,
                               size_ms: int = 5000, delay_ms: int = 0) -> DataFrame:
     """Clicks per user in 5-second tumbling windows, late clicks left out."""
-    pairs = kept_pairs(spark, data_dir, size_ms, size_ms, delay_ms)
-    return window_counts_per_key(pairs, "user_name").select(
+    pairs = kept_weights(spark, data_dir, size_ms, size_ms, delay_ms)
+    return window_counts_per_key(pairs, "user_name", "weight").select(
         "user_name", "window_start_ms", "window_end_ms", "pv")
 
 
 def tumbling_uv_pv(spark: SparkSession, data_dir: str, size_ms: int = 5000,
                    delay_ms: int = 0) -> DataFrame:
     """Per 5-second window over all users: page views, distinct visitors and their sorted names."""
-    pairs = kept_pairs(spark, data_dir, size_ms, size_ms, delay_ms)
-    return window_uv_pv(pairs, with_users=True).select(
+    pairs = kept_weights(spark, data_dir, size_ms, size_ms, delay_ms)
+    return window_uv_pv(pairs, with_users=True, weight="weight").select(
         "window_start_ms", "window_end_ms", "pv", "uv", "users")
 
 
 def hourly_uv_pv(spark: SparkSession, data_dir: str, delay_ms: int = 0) -> DataFrame:
     """Exact hourly page views and distinct visitors over all users."""
-    pairs = kept_pairs(spark, data_dir, HOUR_MS, HOUR_MS, delay_ms)
-    return window_uv_pv(pairs).select("window_start_ms", "window_end_ms", "pv", "uv")
+    pairs = kept_weights(spark, data_dir, HOUR_MS, HOUR_MS, delay_ms)
+    return window_uv_pv(pairs, weight="weight").select("window_start_ms", "window_end_ms", "pv", "uv")
 
 
 def approx_hourly_uv_pv(spark: SparkSession, data_dir: str, delay_ms: int = 0,
                         rsd: float = 0.02) -> DataFrame:
     """Hourly page views with a sketch-based distinct-visitor estimate (bounded state)."""
-    pairs = kept_pairs(spark, data_dir, HOUR_MS, HOUR_MS, delay_ms)
-    return window_pv_approx_uv(pairs, rsd=rsd).select(
+    pairs = kept_weights(spark, data_dir, HOUR_MS, HOUR_MS, delay_ms)
+    return window_pv_approx_uv(pairs, rsd=rsd, weight="weight").select(
         "window_start_ms", "window_end_ms", "pv", "uv_approx")
 
 
@@ -71,9 +78,9 @@ def window_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _per_user_ratio(spark: SparkSession, data_dir: str, size_ms: int, slide_ms: int,
                     delay_ms: int) -> DataFrame:
-    pairs = kept_pairs(spark, data_dir, size_ms, slide_ms, delay_ms)
+    pairs = kept_weights(spark, data_dir, size_ms, slide_ms, delay_ms)
     pairs = pairs.where(F.col("user_name").isNotNull())
-    return window_uv_pv(pairs, key="user_name")
+    return window_uv_pv(pairs, key="user_name", weight="weight")
 
 
 def sliding_pv_per_uv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +92,8 @@ def sliding_pv_per_uv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliding_pv_per_uv_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """pv div uv over all users, 30 s windows every 2 s, 5 s delay; null when uv is 0."""
-    pairs = kept_pairs(spark, data_dir, 30_000, 2_000, 5_000)
-    out = window_uv_pv(pairs)
+    pairs = kept_weights(spark, data_dir, 30_000, 2_000, 5_000)
+    out = window_uv_pv(pairs, weight="weight")
     ratio = F.when(F.col("uv") == 0, F.lit(None)).otherwise(F.expr("pv div uv"))
     return out.select("window_start_ms", "window_end_ms", "pv", "uv",
                       ratio.cast("double").alias("ratio"))
@@ -101,8 +108,8 @@ def sliding_uv_per_pv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliding_uv_per_pv_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """uv / pv over all users, 10 s windows every 5 s."""
-    pairs = kept_pairs(spark, data_dir, 10_000, 5_000, 0)
-    out = window_uv_pv(pairs)
+    pairs = kept_weights(spark, data_dir, 10_000, 5_000, 0)
+    out = window_uv_pv(pairs, weight="weight")
     return out.select("window_start_ms", "window_end_ms", "pv", "uv",
                       (F.col("uv") / F.col("pv")).cast("double").alias("ratio"))
 
