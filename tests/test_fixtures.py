@@ -159,7 +159,7 @@ def test_as_fired_reports_follow_arrival_order(spark):
     rows = as_fired_reports(clicks(spark, ORDERED), "user_name", 10000).collect()
     got = {(r.user_name, r.deadline_ms, r.pv, r.fired_after_seq) for r in rows}
     # With a watermark after every click, Bob's 13000 timer fires only after the
-    # click at 15000 (arrival 12), which is counted: the reference prints 8.
+    # click at 15000 (arrival 12), which is counted: a streaming job prints 8.
     assert ("Bob", 13000, 8, 12) in got
     assert got == {("Mary", 11000, 3, 11), ("Alice", 12000, 1, 11), ("Bob", 13000, 8, 12)}
 
