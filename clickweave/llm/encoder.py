@@ -7,14 +7,15 @@ its words in a row.  Most words of a corpus repeat; they are encoded once per ta
 from __future__ import annotations
 
 import re
+import zlib
 
 import numpy as np
 from tokenizers import Tokenizer
 
 # A run of visible characters with the space before it, or white space as the tokenizer cuts it.
 WORD = re.compile(r" ?\S+|\s+(?!\S)|\s")
-# Words kept at most: some 200 MB.
-CACHED_WORDS = 1_000_000
+# Words kept at most: some 150 MB.
+CACHED_WORDS = 700_000
 # Longer words are encoded each time.
 CACHED_LENGTH = 64
 
@@ -39,18 +40,28 @@ class WordEncoder:
         """Ids of each text; an empty text has none."""
         split = [WORD.findall(text) for text in texts]
         new = set().union(*split).difference(self.words)
-        if len(self.words) + len(new) > CACHED_WORDS:
-            self.words.clear()
-            new = set().union(*split)
         extra = self._add(list(new)) if new else {}
-        long = {word: ids for word, ids in extra.items() if len(word) > CACHED_LENGTH}
+        full = len(self.words) + len(new) > CACHED_WORDS
         self.words.update(extra)
         out = [b"".join(map(self.words.__getitem__, words)) for words in split]
-        for word in long:
-            del self.words[word]
+        for word in extra:
+            if full or len(word) > CACHED_LENGTH:
+                del self.words[word]
         return out
 
 
+_ENCODERS: dict[int, WordEncoder] = {}
+
+
+def worker_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of this process, which later tasks find with its words."""
+    key = zlib.crc32(tokenizer_json.encode())
+    if key not in _ENCODERS:
+        _ENCODERS.clear()
+        _ENCODERS[key] = WordEncoder(tokenizer_json)
+    return _ENCODERS[key]
+
+
 def id_type(vocabulary: int) -> np.dtype:
     """Two bytes an id where the vocabulary allows it, else four."""
     return np.dtype("<u2" if vocabulary <= 1 << 16 else "<u4")

@@ -25,14 +25,14 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickweave.llm.encoder import WordEncoder, text_groups
+from clickweave.llm.encoder import text_groups, worker_encoder
 
 MASK = 0xA282EAD8
 # Bytes of a record before and after its data.
 HEAD, TAIL = 12, 4
 # Characters of text that go to one file, about.
 FILE_CHARS = 128_000_000
-GROUP_CHARS = 4_000_000
+GROUP_CHARS = 1_000_000
 READ_BYTES = 32_000_000
 
 INDEX = ("doc_id long, file string, shard long, offset long, n_bytes long, n_tokens long, "
@@ -83,7 +83,7 @@ def write_token_records(docs: DataFrame, tokenizer_json: str, end_id: int, folde
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = _open(folder)
-        encoder, out = WordEncoder(shared.value), None
+        encoder, out = worker_encoder(shared.value), None
         end = np.array([end_id], encoder.dtype).tobytes()
         width, offset, before = encoder.dtype.itemsize, 0, 0
         name = f"ids-{uuid.uuid4().hex}.rec"

@@ -16,9 +16,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.llm.encoder import WordEncoder, text_groups
+from clickweave.llm.encoder import WordEncoder, text_groups, worker_encoder
 
-GROUP_CHARS = 2_000_000
+GROUP_CHARS = 1_000_000
 
 
 def piece_lengths(encoder: WordEncoder) -> np.ndarray:
@@ -61,7 +61,7 @@ def section_token_counts(tokenizer_json: str, text: Column | str, borders: Colum
     shared = SparkSession.active().sparkContext.broadcast(tokenizer_json)
 
     def count(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        encoder = WordEncoder(shared.value)
+        encoder = worker_encoder(shared.value)
         lengths = piece_lengths(encoder)
         for texts, cuts in batches:
             given = [t or "" for t in texts]
