@@ -76,11 +76,11 @@ def align(item: np.ndarray, text: np.ndarray, low: int, high: int) -> tuple[int,
     padded[a - low:b - low] = text[a:b]
     for i, char in enumerate(item):
         swap = cost + (padded[i:i + width] != char)
-        drop = np.append(cost[1:], far) + 1
-        cost = np.minimum(swap, drop)
-        place = steps + low + i + 1
-        cost[(place < 0) | (place > len(text))] = far
-        cost = np.minimum.accumulate(cost - steps) + steps
+        swap[:-1] = np.minimum(swap[:-1], cost[1:] + 1)
+        if low + i + 1 < 0 or high + i + 1 > len(text):
+            place = steps + low + i + 1
+            swap[(place < 0) | (place > len(text))] = far
+        cost = np.minimum.accumulate(swap - steps) + steps
     best = int(np.argmin(cost))
     return int(cost[best]), best + low + len(item)
 
@@ -101,6 +101,8 @@ class BenchmarkIndex:
         place = np.concatenate([np.arange(len(h)) for h, _ in grams] or [np.zeros(0, np.int64)])
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.owner, self.place = hashes[order], owner[order], place[order]
+        self.longest = int(sizes.max(initial=0))
+        self.fewest = int(self.least.min(initial=1 << 30, where=sizes >= Q))
         self.filter = np.zeros(1 << FILTER_BITS, dtype=bool)
         self.filter[(hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)] = True
 
@@ -112,7 +114,7 @@ class BenchmarkIndex:
             item = self.short.get(codes.tobytes())
             return [] if item is None else [(self.ids[item], 0, len(codes), 0)]
         found: dict[tuple[int, int], tuple[int, int, int, int]] = {}
-        overlap = 2 * max((len(c) for c in self.codes), default=0) + Q
+        overlap = 2 * self.longest + Q
         for start in range(0, len(codes), PIECE):
             for hit in self._search(codes[start:start + PIECE + overlap]):
                 item, begin, end, edits = hit[0], hit[1] + start, hit[2] + start, hit[3]
@@ -128,7 +130,7 @@ class BenchmarkIndex:
             return
         grams = qgram_hashes(codes)
         at = np.flatnonzero(self.filter[(grams >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
-        if len(at) < self.least.min(initial=1, where=self.least > 0):
+        if len(at) < self.fewest:
             return
         first = np.searchsorted(self.hashes, grams[at], "left")
         count = np.searchsorted(self.hashes, grams[at], "right") - first
@@ -142,15 +144,19 @@ class BenchmarkIndex:
                                                item * limit + band - 1 + (limit >> 1))),
                                return_counts=True)
         keys = keys[hits >= self.least[keys // limit]]
+        seen: dict[int, list[int]] = {}
         for key in keys.tolist():
             i, band_no = key // limit, key % limit - (limit >> 1)
             pattern, budget = self.codes[i], int(self.edits[i])
             low = band_no * (budget + 1) - budget
             high = (band_no + 2) * (budget + 1) - 1 + budget
+            if any(low <= d <= high for d in seen.get(i, ())):
+                continue  # the next band holds most of the same diagonals
             same = np.unique(diagonal[(item == i) & (diagonal >= low) & (diagonal <= high)])
             exact = next((int(d) for d in same if d >= 0
                           and np.array_equal(codes[d:d + len(pattern)], pattern)), None)
             if exact is not None:
+                seen.setdefault(i, []).append(exact)
                 yield i, exact, exact + len(pattern), 0
                 continue
             edits, end = align(pattern, codes, low, high)
@@ -158,6 +164,7 @@ class BenchmarkIndex:
                 # The same alignment backwards gives the start.
                 back = codes[:end][::-1]
                 _, size = align(pattern[::-1], back, -budget, budget) if budget else (0, len(pattern))
+                seen.setdefault(i, []).append(max(0, end - size))
                 yield i, max(0, end - size), end, edits
 
 
