@@ -26,7 +26,7 @@ from clickweave.llm.shared import shared_table
 SPLIT = r"""(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A frequent word makes up at least one in so many words, so there are never more of them.
 FREQUENT = 1 << 24
-RANK_BUCKETS = 1 << 16
+RANK_BUCKETS = 1 << 14
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -50,9 +50,12 @@ def merged_ids(word: Column, ranks: dict[bytes, int]) -> Column:
     for token, rank in ranks.items():
         name = token.hex().upper()
         buckets[xxhash.xxh64_intdigest(name.encode(), 42) % RANK_BUCKETS][name] = rank
-    # A literal: looking a key up in a Spark map reads all its keys, so there are many small maps.
+    # Looking a key up in a Spark map reads all its keys, so the literal is many small maps.
     table = F.from_json(F.lit(json.dumps(buckets)), "array<map<string,int>>")
+    return _let(table, lambda ranks_by_slot: _fold_merges(word, ranks_by_slot))
 
+
+def _fold_merges(word: Column, table: Column) -> Column:
     def rank_of(name: Column) -> Column:
         slot = F.xxhash64(name).bitwiseAND(F.lit(RANK_BUCKETS - 1)).cast("int")
         return F.try_element_at(F.get(table, slot), name)
@@ -98,7 +101,7 @@ class BpeCodec:
         Null and empty texts have no ids.  A column that already has the new name is replaced.
         """
         words = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(SPLIT), F.lit(0))
-        docs = docs.withColumn("_words", words).drop(ids)
+        docs = docs.withColumn("_words", words).drop(ids)  # which may be ``text`` itself
         shared = docs.sparkSession.sparkContext.broadcast((self.words, self.ids))
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,7 +182,8 @@ def fit_codec(docs: DataFrame, ranks: dict[bytes, int], frequent: int = FREQUENT
 
 def token_digests(docs: DataFrame, codec: BpeCodec) -> DataFrame:
     """Count and digests of each document's ids, and of the bytes they decode to."""
-    ids = codec.encode(docs.select("doc_id", "text")).select("doc_id", "ids")
+    # The ids take the texts' place, so that texts don't travel on.
+    ids = codec.encode(docs.select("doc_id", "text"), ids="text").withColumnRenamed("text", "ids")
     both = ids.withColumn("decoded", codec.decode("ids"))
     return both.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),

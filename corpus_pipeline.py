@@ -60,8 +60,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document: doc_id, source, lang, n_tokens and ids."""
     ranks = byte_bpe.read_ranks(Path(tokenizer_file(jobs.RANKS)).read_bytes())
     codec = byte_bpe.fit_codec(docs, ranks)
-    ids = codec.encode(docs.select("doc_id", "source", "lang", "text"))
-    return ids.select("doc_id", "source", "lang", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    ids = codec.encode(docs.select("doc_id", "source", "lang", "text"), ids="text")
+    return ids.select("doc_id", "source", "lang", F.size("text").cast("long").alias("n_tokens"),
+                      F.col("text").alias("ids"))
 
 
 STAGES = [
