@@ -63,21 +63,25 @@ def _fold_merges(word: Column, table: Column) -> Column:
     def tokens(row: Column) -> Column:
         return F.regexp_extract_all(row, F.lit("[0-9A-F]+"), F.lit(0))
 
-    def pair(a: Column, b: Column) -> Column:
-        return _let(rank_of(F.concat(a, b)), lambda r: F.when(
-            r.isNotNull(), F.struct(r.alias("rank"), a.alias("a"), b.alias("b"))))
+    def ranked_pairs(row: Column) -> Column:
+        """Rank of each token joined with the next, and the token's place, in one number."""
+        return F.transform(row, lambda token, i: F.shiftleft(
+            rank_of(F.concat(token, F.get(row, i + 1))).cast("long"), 32) + i)
 
     def step(state: Column, _: Column) -> Column:
-        def join(best: Column) -> Column:
-            old = F.concat(F.lit("<"), best["a"], F.lit("><"), best["b"], F.lit(">"))
-            new = F.concat(F.lit("<"), best["a"], best["b"], F.lit(">"))
-            return F.struct(F.when(best.isNull(), state["row"])
-                            .otherwise(F.replace(state["row"], old, new)).alias("row"),
-                            best.isNull().alias("done"))
-
-        pairs = _let(tokens(state["row"]), lambda t: F.array_min(
-            F.zip_with(t, F.slice(t, F.lit(2), F.size(t)), pair)))
-        return F.when(state["done"], state).otherwise(_let(pairs, join))
+        def join(row: Column) -> Column:
+            return _let(F.array_min(ranked_pairs(row)), lambda best: F.when(
+                best.isNull(), F.struct(state["row"].alias("row"), F.lit(True).alias("done")))
+                .otherwise(_let(best.bitwiseAND(F.lit((1 << 32) - 1)).cast("int"), lambda i: replaced(F.get(row, i),
+                                                                     F.get(row, i + 1)))))
+
+        def replaced(a: Column, b: Column) -> Column:
+            old = F.concat(F.lit("<"), a, F.lit("><"), b, F.lit(">"))
+            new = F.concat(F.lit("<"), a, b, F.lit(">"))
+            return F.struct(F.replace(state["row"], old, new).alias("row"),
+                            F.lit(False).alias("done"))
+
+        return F.when(state["done"], state).otherwise(_let(tokens(state["row"]), join))
 
     whole = F.hex(F.encode(word, "UTF-8"))
     start = F.struct(F.regexp_replace(whole, "(..)", "<$1>").alias("row"),
