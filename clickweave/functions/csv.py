@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-QUOTED_FIELD = '"(?:[^"]|"")*"'
+# Possessive repeats: the matcher neither recurses nor backtracks on long fields.
+QUOTED_FIELD = '"[^"]*+(?:""[^"]*+)*+"'
 UNQUOTED_FIELD = '(?:[^,"][^,]*)?'
 FIELD = f"({QUOTED_FIELD}|{UNQUOTED_FIELD})"
 

@@ -112,8 +112,10 @@ def kept_window_weights(clicks: DataFrame, size_ms: int, slide_ms: int, delay_ms
     # Window k (start = last_start - k * slide) is kept while its end exceeds
     # before - delay: k < (last_start + size - before + delay) / slide.
     room = last_start + F.lit(size_ms) - F.col("__before") + F.lit(delay_ms)
+    # Clamped before the cast: an absurd time far from the others still counts in its windows.
+    windows = F.call_function("div", room + F.lit(slide_ms - 1), F.lit(slide_ms))
     kept = F.when(F.col("__before").isNull(), F.lit(fan_out)).otherwise(
-        F.least(F.lit(fan_out), F.greatest(F.lit(0), F.ceil(room / F.lit(slide_ms)).cast("int"))))
+        F.least(F.lit(fan_out), F.greatest(F.lit(0), windows)).cast("int"))
     grouped = (timed.select(*keep, last_start.alias("__last"), kept.alias("__kept"),
                             t.alias("__t"))
                .where(F.col("__kept") > 0))

@@ -62,7 +62,7 @@ def labelled_union(int_stream: DataFrame, long_stream: DataFrame, int_col: str =
     Integers become ``<n>integer`` and longs ``<n>Long``; elements are never
     paired, so this is a union of two projections, not a join.
     """
-    a = int_stream.select(F.concat(F.col(int_col).cast("int").cast("string"),
+    a = int_stream.select(F.concat(F.col(int_col).cast("string"),
                                    F.lit("integer")).alias("value"))
     b = long_stream.select(F.concat(F.col(long_col).cast("bigint").cast("string"),
                                     F.lit("Long")).alias("value"))

@@ -8,8 +8,7 @@ one current row per key without a transactional table format.
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,12 +20,22 @@ def _bucket(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
+def _current_rows(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The table as it is, or None where its folder is missing or holds no files yet."""
+    try:
+        return spark.read.parquet(table_dir)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def upsert_by_key(spark: SparkSession, changed: DataFrame, table_dir: str, key: str,
                   buckets: int = 64) -> None:
     """Replace the rows of ``changed``'s keys in the table (nulls are one key)."""
     changed = changed.withColumn("__bucket", _bucket(key, buckets))
-    if os.path.exists(table_dir) and os.listdir(table_dir):
-        current = spark.read.parquet(table_dir)
+    current = _current_rows(spark, table_dir)
+    if current is not None:
         touched = changed.select("__bucket").distinct()
         kept = (current.join(touched, "__bucket", "left_semi")
                 .join(changed.select(key), current[key].eqNullSafe(changed[key]), "left_anti"))

@@ -25,7 +25,7 @@ def parse_click_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     line = F.col(line_col)
     three = has_fields(line, 3)
     number = F.trim(field(line, 3, 3))
-    digits = number.rlike("^-?[0-9]+$")
+    digits = number.rlike(r"\A-?[0-9]+\z")
     ts = F.when(three & digits, number.try_cast("bigint"))
     reason = (F.when(line == F.lit(""), F.lit("empty line"))
               .when(~three, F.lit("not three fields"))
@@ -72,6 +72,7 @@ def read_written_clicks(spark: SparkSession, path: str) -> DataFrame:
     return (spark.read.schema(CLICK_CSV_SCHEMA)
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
+            .option("escape", '"')
             .option("nullValue", "\u0000")
             .option("emptyValue", "")
             .csv(path))

@@ -9,6 +9,8 @@ Files of any size stay spread over tasks.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -83,6 +85,9 @@ def _as_uri(path: str) -> str:
 
 
 def _relative(path_col, root_uri: str):
+    # Spark gives paths as encoded URIs; a "+" in them is a plus sign.
+    path_col = F.url_decode(F.replace(path_col, F.lit("+"), F.lit("%2B")))
+    root_uri = unquote(root_uri)
     plain = root_uri.replace("file://", "file:")
     rel = F.when(path_col.startswith(root_uri), F.substring(path_col, len(root_uri) + 1, 1 << 30))
     rel = rel.when(path_col.startswith(plain), F.substring(path_col, len(plain) + 1, 1 << 30))

@@ -121,9 +121,9 @@ class FirstCopyProcessor(StatefulProcessor):
     """Keyed by a retried record's identity: emit the lowest offset once, forget it later.
 
     A retry is written again at a later offset, so the first micro-batch that
-    sees an identity holds its lowest offset.  The identity is forgotten when
-    the watermark (record time minus the retry horizon) passes its timestamp
-    plus the horizon, which bounds the state.
+    sees an identity holds its lowest offset.  The identity is forgotten a
+    retry horizon of wall-clock time after it was seen, which bounds the state.
+    Record times play no part, so records that arrive late are kept.
     """
 
     def __init__(self, horizon_ms: int):
@@ -131,16 +131,15 @@ class FirstCopyProcessor(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.seen = handle.getValueState("seen", "t long")
+        self.seen = handle.getValueState("seen", "offset long")
 
     def handleInputRows(self, key, rows, timerValues):
         pdf = _frames(rows)
         if self.seen.exists():
             return
         first = pdf.sort_values("offset").head(1)
-        expiry = int(first["ts_ms"].iloc[0]) + self.horizon_ms
-        self.seen.update((expiry,))
-        self.handle.registerTimer(expiry)
+        self.seen.update((int(first["offset"].iloc[0]),))
+        self.handle.registerTimer(int(first["received_ms"].iloc[0]) + self.horizon_ms)
         yield first[["partition", "offset", "user_name", "url", "ts_ms"]]
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
@@ -153,8 +152,10 @@ class FirstCopyProcessor(StatefulProcessor):
 
 def ingest_clicks_stream(records: DataFrame, retry_horizon_ms: int = 600_000) -> DataFrame:
     """Clean clicks from a web-click record stream, retries dropped across micro-batches."""
-    valid = valid_web_clicks(parse_web_clicks(records)).withWatermark(
-        "timestamp", f"{retry_horizon_ms} milliseconds")
+    # The watermark follows the time of receipt, behind which no record can be.
+    received = valid_web_clicks(parse_web_clicks(records)).withColumn(
+        "received", F.current_timestamp()).withWatermark("received", "1 minute")
+    valid = received.withColumn("received_ms", F.unix_millis("received"))
     kept = valid.groupBy("partition", "key", "value", "timestamp").transformWithStateInPandas(
         statefulProcessor=FirstCopyProcessor(retry_horizon_ms), outputStructType=INGEST_COLUMNS,
         outputMode="Append", timeMode="EventTime")

@@ -306,7 +306,7 @@ class DelayTimerProcessor(StatefulProcessor):
         else:
             times = pdf["ts_ms"].astype("int64")
             fire = int(key[0])
-        if not self.registered.exists():
+        if self.processing_time or not self.registered.exists():
             self.registered.update((fire,))
             self.handle.registerTimer(fire)
         yield pd.DataFrame({"kind": "arrival", "time_ms": times.to_numpy(),

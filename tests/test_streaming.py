@@ -123,7 +123,8 @@ def test_broker_streams_match_batch(spark, scratch):
     data_dir = os.path.join(data_root(), "odd")
     table = pq.read_table(os.path.join(data_dir, "broker_records.parquet")).select(BROKER_COLUMNS)
     src = os.path.join(scratch, "records")
-    stage_parquet(table, src, "timestamp", 4)
+    # In the order of the broker, where some records are far behind others in time.
+    stage_parquet(table, src, "offset", 4)
     schema = spark.read.parquet(os.path.join(data_dir, "broker_records.parquet")).schema
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(src)
     run_to_end(_memory(jobs.ingest_clicks_stream(stream), "ingest", os.path.join(scratch, "ck1")))
