@@ -27,6 +27,7 @@ SPLIT = r"""(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 # A frequent word makes up at least one in so many words, so there are never more of them.
 FREQUENT = 1 << 24
 RANK_BUCKETS = 1 << 14
+PIECE_ROWS = 2000
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -110,7 +111,7 @@ class BpeCodec:
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             """Add the words that are not frequent."""
-            for batch in batches:
+            for batch in _pieces(batches):
                 lists = _from_zero(batch["_words"])
                 missing = pc.is_null(pc.index_in(lists.values, value_set=shared.value[0]))
                 before = np.append(0, np.cumsum(missing.to_numpy(zero_copy_only=False)))
@@ -120,7 +121,7 @@ class BpeCodec:
 
         def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             """Put the ids of all words in the order of the words."""
-            for batch in batches:
+            for batch in _pieces(batches):
                 known, of_known = shared.value
                 lists, others = _from_zero(batch["_words"]), batch["_merged"].flatten()
                 place = pc.index_in(lists.values, value_set=known)
@@ -162,6 +163,14 @@ class BpeCodec:
         return F.arrow_udf(join, "binary")(ids)
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fewer rows at a time, since a text's words and ids take several times its size."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, PIECE_ROWS):
+            yield batch.slice(start, PIECE_ROWS)
+            pa.default_memory_pool().release_unused()
+
+
 def _from_zero(lists: pa.ListArray) -> pa.ListArray:
     """The same lists with offsets from 0, however the batch was cut."""
     offsets = lists.offsets.to_numpy()
