@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickweave.operators.keyed import Cell, process_keyed
+from clickweave.operators.scan import DEFAULT_ROWS_PER_BLOCK, running, sequence_blocks, sum_of
+
 
 def delay_timer_records(clicks: DataFrame, delay_ms: int, time_col: str = "ts_ms",
                         id_col: str = "arrival_seq") -> DataFrame:
@@ -30,14 +33,27 @@ def delay_timer_records(clicks: DataFrame, delay_ms: int, time_col: str = "ts_ms
     return arrivals.unionByName(timers)
 
 
-def _chain_schema(key: str) -> T.StructType:
-    return T.StructType([T.StructField(key, T.StringType()),
-                         T.StructField("deadline_ms", T.LongType()),
-                         T.StructField("pv", T.LongType())])
+class DeadlineChain:
+    """Reports a running count ``delay_ms`` after a row that finds no report pending."""
+
+    OUTPUT = T.StructType([T.StructField("deadline_ms", T.LongType()),
+                           T.StructField("pv", T.LongType())])
+
+    def __init__(self, delay_ms: int) -> None:
+        self.delay_ms = delay_ms
+
+    def on_row(self, cell: Cell, time_ms: int, row: tuple) -> list[tuple]:
+        cell.state = row[0]
+        if cell.timer_ms is None:
+            cell.timer_ms = time_ms + self.delay_ms
+        return []
 
+    def on_timer(self, cell: Cell, time_ms: int) -> list[tuple]:
+        return [(time_ms, cell.state)]
 
-def deadline_chain_reports(clicks: DataFrame, key: str, delay_ms: int,
-                           time_col: str = "ts_ms") -> DataFrame:
+
+def deadline_chain_reports(clicks: DataFrame, key: str, delay_ms: int, time_col: str = "ts_ms",
+                           rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """Cumulative clicks per key reported at a chain of deadlines.
 
     A key's first deadline is its smallest time + delay; each next deadline is
@@ -45,65 +61,15 @@ def deadline_chain_reports(clicks: DataFrame, key: str, delay_ms: int,
     no click is later than the last deadline.  At each deadline the report holds
     the number of the key's clicks with time <= deadline, never reset.
 
-    Clicks are first reduced to one row per (key, time) with its count, which a
-    hot key cannot blow up (a key has at most one row per distinct millisecond).
-    Rows are then hash-partitioned by key and sorted; each partition advances
-    the chains of all its keys together, one deadline per vectorised step.
+    The counts are a blocked running sum over one row per (key, time).  A pause longer than the
+    delay always starts a new chain, so a busy key's chains are followed in parallel.
     """
     per_time = (clicks.where(F.col(key).isNotNull() & F.col(time_col).isNotNull())
                 .groupBy(key, time_col).agg(F.count(F.lit(1)).alias("__n")))
-    laid_out = per_time.repartition(key).sortWithinPartitions(key, time_col)
-
-    def chains(batches):
-        parts = list(batches)
-        if not parts:
-            return
-        pdf = pd.concat(parts, ignore_index=True)
-        if pdf.empty:
-            return
-        yield chain_partition(pdf, key, time_col, delay_ms)
-
-    return laid_out.mapInPandas(chains, _chain_schema(key))
-
-
-def chain_partition(pdf: pd.DataFrame, key: str, time_col: str, delay_ms: int) -> pd.DataFrame:
-    """Deadline chains of every key in a frame sorted by (key, time)."""
-    codes, keys = pd.factorize(pdf[key], sort=False)
-    times = pdf[time_col].to_numpy(dtype=np.int64)
-    counts = pdf["__n"].to_numpy(dtype=np.int64)
-    n = len(times)
-    starts = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]])
-    ends = np.r_[starts[1:], n]
-    cumulative = np.cumsum(counts)
-    before = np.r_[0, cumulative[:-1]][starts]          # clicks before each key's rows
-    lo = times.min()
-    width = int(times.max() - lo) + delay_ms + 2
-    if len(starts) * width < (1 << 62):
-        group = np.repeat(np.arange(len(starts)), ends - starts)
-        order_key = group.astype(np.int64) * width + (times - lo)
-        g = np.arange(len(starts))
-        cur = starts.copy()
-        out_g, out_d, out_pv = [], [], []
-        while len(g):
-            deadline = times[cur] + delay_ms
-            j = np.searchsorted(order_key, g.astype(np.int64) * width + (deadline - lo), "right")
-            out_g.append(g)
-            out_d.append(deadline)
-            out_pv.append(cumulative[j - 1] - before[g])
-            alive = j < ends[g]
-            g, cur = g[alive], j[alive]
-        gs = np.concatenate(out_g)
-        return pd.DataFrame({key: keys[codes[starts[gs]]], "deadline_ms": np.concatenate(out_d),
-                             "pv": np.concatenate(out_pv)})
-    rows = []
-    for s0, e0, b0 in zip(starts, ends, before):
-        i = s0
-        while i < e0:
-            deadline = int(times[i]) + delay_ms
-            j = int(np.searchsorted(times[s0:e0], deadline, side="right")) + s0
-            rows.append((keys[codes[s0]], deadline, int(cumulative[j - 1] - b0)))
-            i = j
-    return pd.DataFrame(rows, columns=[key, "deadline_ms", "pv"])
+    counted = running(per_time, [sum_of("pv", F.col("__n"))], [time_col],
+                      [sequence_blocks(per_time, time_col, rows_per_block)], [key])
+    return process_keyed(counted.select(key, time_col, "pv"), key, [time_col], ["pv"],
+                         DeadlineChain(delay_ms), DeadlineChain.OUTPUT, delay_ms)
 
 
 def _fired_schema(key: str) -> T.StructType:

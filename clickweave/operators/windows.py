@@ -9,7 +9,10 @@ distinct pairs, and only for short windows, where the array is the result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW_COLS = ["window_start_ms", "window_end_ms"]
@@ -83,3 +86,68 @@ def window_apply(pairs: DataFrame, fn, schema, key: str | None = None) -> DataFr
     """
     group = ([key] if key else []) + WINDOW_COLS
     return pairs.groupBy(*group).applyInPandas(fn, schema)
+
+
+# Rows of one key, window and arrival range that are folded in one go.
+FOLD_ROWS = 65_536
+
+
+@dataclass(frozen=True)
+class WindowFold:
+    """A user's own incremental aggregate, as functions of columns.
+
+    ``start`` is the empty accumulator, ``add`` takes an accumulator and a row, ``merge`` two
+    accumulators, and ``result`` turns the last one into a struct of output columns.
+    """
+
+    start: Column
+    add: Callable[[Column, Column], Column]
+    merge: Callable[[Column, Column], Column]
+    result: Callable[[Column], Column]
+
+
+def window_accumulate(pairs: DataFrame, key: str, values: list[str], fold: WindowFold,
+                      order_col: str = "arrival_seq",
+                      last_step: Callable[[Column, Column, Column, Column], Column] | None = None
+                      ) -> DataFrame:
+    """Run ``fold`` over the rows of each key and window.
+
+    ``pairs`` holds one row per kept (row, window).  Rows are folded by ranges of ``order_col``
+    first and the ranges' accumulators are merged, so a window with many rows of one key is never
+    in one place.  ``last_step`` gets the result, the key and the window's bounds, and returns the
+    struct to use instead.
+    """
+    group = [key, *WINDOW_COLS]
+    part = F.call_function("div", F.col(order_col), F.lit(FOLD_ROWS))
+    parts = (pairs.where(F.col(key).isNotNull()).groupBy(*group, part.alias("__part"))
+             .agg(F.collect_list(F.struct(*values)).alias("__rows"))
+             .select(*group, F.aggregate("__rows", fold.start, fold.add).alias("__acc")))
+    merged = parts.groupBy(*group).agg(F.collect_list("__acc").alias("__accs"))
+    result = F.aggregate("__accs", fold.start, fold.merge, fold.result)
+    if last_step:
+        result = last_step(result, *[F.col(c) for c in group])
+    return merged.select(*group, result.alias("__out")).select(*group, "__out.*")
+
+
+def window_apply_column(pairs: DataFrame, key: str, order_cols: list[str], values: list[str],
+                        function: Callable[[Column, Column, Column, Column], Column],
+                        out: str) -> DataFrame:
+    """Like ``window_apply``, for a function of columns, which needs no Python on the executors.
+
+    The function takes the key, the window's bounds and an array of structs in ``order_cols``
+    order, and returns the value of column ``out``.  It sees all rows at once, so windows should be short; an aggregate that
+    can be built up step by step belongs in ``window_accumulate``.
+    """
+    group = [key, *WINDOW_COLS]
+    rows = F.array_sort(F.collect_list(F.struct(*order_cols, *values)))
+    return (pairs.where(F.col(key).isNotNull()).groupBy(*group).agg(rows.alias("__rows"))
+            .select(*group, function(*[F.col(c) for c in group], F.col("__rows")).alias(out)))
+
+
+def top_per_window(counts: DataFrame, k: int, value: str = "pv", name: str = "url") -> DataFrame:
+    """The ``k`` rows with the largest ``value`` of each window, ranked from 1; ties by ``name``.
+
+    Spark keeps the best k of each window in every task before the shuffle.
+    """
+    best = Window.partitionBy("window_start_ms").orderBy(F.col(value).desc(), F.col(name))
+    return counts.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

@@ -52,6 +52,13 @@ def periodic_user_pv(spark: SparkSession, data_dir: str, delay_ms: int = 10_000)
     return deadline_chain_reports(clicks, "user_name", delay_ms)
 
 
+def periodic_report_lines(spark: SparkSession, data_dir: str, delay_ms: int = 10_000) -> DataFrame:
+    """The reports of ``periodic_user_pv`` as text lines: the name, then ``pv：`` and the count."""
+    line = F.concat("user_name", F.lit(" pv："), F.col("pv").cast("string"))
+    return periodic_user_pv(spark, data_dir, delay_ms).select(
+        "user_name", "deadline_ms", line.alias("line"))
+
+
 def periodic_user_pv_as_fired(spark: SparkSession, data_dir: str,
                               delay_ms: int = 10_000) -> DataFrame:
     """Each user's cumulative clicks as printed when their 10 s timer fires.
@@ -95,3 +102,7 @@ SELECT ch.user_name, ch.deadline_ms, count(*) AS pv
 FROM chain ch JOIN c ON c.user_name = ch.user_name AND c.ts_ms <= ch.deadline_ms
 GROUP BY ch.user_name, ch.deadline_ms
 """
+
+PERIODIC_REPORT_LINES_SQL = f"""
+SELECT user_name, deadline_ms, user_name || ' pv：' || pv AS line FROM ({PERIODIC_USER_PV_SQL})
+"""

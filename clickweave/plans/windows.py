@@ -11,14 +11,15 @@ raw tables; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.functions.text import window_report_line
 from clickweave.operators.event_time import kept_window_weights, windowed_clicks
 from clickweave.operators.scan import DEFAULT_ROWS_PER_BLOCK
-from clickweave.operators.windows import (window_counts_per_key, window_pv_approx_uv,
-                                          window_uv_pv)
+from clickweave.operators.windows import (WindowFold, top_per_window, window_accumulate,
+                                          window_apply_column, window_counts_per_key,
+                                          window_pv_approx_uv, window_uv_pv)
 from clickweave.sources.tables import click_log
 
 HOUR_MS = 3_600_000
@@ -27,7 +28,7 @@ HOUR_MS = 3_600_000
 def kept_pairs(spark: SparkSession, data_dir: str, size_ms: int, slide_ms: int,
                delay_ms: int, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """(click, window) pairs that the late rule keeps."""
-    clicks = click_log(spark, data_dir).select("arrival_seq", "user_name", "ts_ms")
+    clicks = click_log(spark, data_dir).select("arrival_seq", "user_name", "url", "ts_ms")
     pairs = windowed_clicks(clicks, size_ms, slide_ms, delay_ms, rows_per_block=rows_per_block)
     return pairs.where(~F.col("is_late"))
 
@@ -123,6 +124,58 @@ def late_rows_dropped(spark: SparkSession, data_dir: str, size_ms: int = 5000,
         "arrival_seq", "ts_ms", "window_start_ms", "window_end_ms", "max_before_ms")
 
 
+def hot_pages(spark: SparkSession, data_dir: str, k: int = 3, size_ms: int = 10_000,
+              slide_ms: int = 5_000, delay_ms: int = 0) -> DataFrame:
+    """The ``k`` most viewed pages of the last 10 seconds, every 5 seconds.
+
+    ``clickweave.streaming.jobs.start_hot_pages`` keeps the same ranking up to date from a stream.
+    """
+    clicks = click_log(spark, data_dir).select("arrival_seq", "url", "ts_ms")
+    pairs = kept_window_weights(clicks, size_ms, slide_ms, delay_ms, ["url"])
+    return top_per_window(window_counts_per_key(pairs, "url", "weight"), k).select(
+        "window_start_ms", "window_end_ms", "rank", "url", "pv")
+
+
+def click_pace() -> WindowFold:
+    """Number of clicks and the mean pause between them."""
+    def add(acc: Column, row: Column) -> Column:
+        return _pace(acc["clicks"] + 1, F.least(acc["lo"], row["ts_ms"]),
+                     F.greatest(acc["hi"], row["ts_ms"]))
+
+    def merge(a: Column, b: Column) -> Column:
+        return _pace(a["clicks"] + b["clicks"], F.least(a["lo"], b["lo"]),
+                     F.greatest(a["hi"], b["hi"]))
+
+    def result(acc: Column) -> Column:
+        gaps = acc["clicks"] - 1
+        mean = F.when(gaps > 0, (acc["hi"] - acc["lo"]).cast("double") / gaps)
+        return F.struct(acc["clicks"].alias("clicks"), mean.alias("mean_gap_ms"))
+
+    none = F.lit(None).cast("bigint")
+    return WindowFold(_pace(F.lit(0).cast("bigint"), none, none), add, merge, result)
+
+
+def _pace(clicks: Column, lo: Column, hi: Column) -> Column:
+    return F.struct(clicks.alias("clicks"), lo.alias("lo"), hi.alias("hi"))
+
+
+def user_click_pace(spark: SparkSession, data_dir: str, size_ms: int = 10_000,
+                    slide_ms: int = 5_000, delay_ms: int = 0) -> DataFrame:
+    """Clicks and mean pause per user and sliding window, by a user-defined aggregate."""
+    pairs = kept_pairs(spark, data_dir, size_ms, slide_ms, delay_ms)
+    return window_accumulate(pairs, "user_name", ["ts_ms"], click_pace())
+
+
+def user_window_paths(spark: SparkSession, data_dir: str, size_ms: int = 5_000,
+                      delay_ms: int = 0) -> DataFrame:
+    """The pages each user visited in a tumbling window, in the order visited."""
+    def path(_key: Column, _start: Column, _end: Column, rows: Column) -> Column:
+        return F.filter(F.transform(rows, lambda r: r["url"]), lambda url: url.isNotNull())
+
+    pairs = kept_pairs(spark, data_dir, size_ms, size_ms, delay_ms)
+    return window_apply_column(pairs, "user_name", ["ts_ms", "arrival_seq"], ["url"], path, "path")
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same results, over views named after the tables.
 
@@ -130,7 +183,7 @@ def _kept_pairs_sql(size_ms: int, slide_ms: int, delay_ms: int) -> str:
     fan_out = -(-size_ms // slide_ms)
     return f"""
 WITH c AS (
-  SELECT arrival_seq, user_name, ts_ms,
+  SELECT arrival_seq, user_name, url, ts_ms,
          max(ts_ms) OVER (ORDER BY arrival_seq
                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_before_ms
   FROM click_log WHERE ts_ms IS NOT NULL),
@@ -211,3 +264,24 @@ SELECT arrival_seq, ts_ms, ts_ms - (((ts_ms % 5000) + 5000) % 5000) AS window_st
        ts_ms - (((ts_ms % 5000) + 5000) % 5000) + 5000 AS window_end_ms, max_before_ms
 FROM c WHERE max_before_ms >= ts_ms - (((ts_ms % 5000) + 5000) % 5000) + 5000
 """
+
+HOT_PAGES_SQL = _kept_pairs_sql(10_000, 5_000, 0) + """,
+n AS (SELECT window_start_ms, window_end_ms, url, count(*) AS pv FROM kept
+      WHERE url IS NOT NULL GROUP BY ALL)
+SELECT window_start_ms, window_end_ms, url, pv,
+       row_number() OVER (PARTITION BY window_start_ms ORDER BY pv DESC, url) AS rank
+FROM n QUALIFY rank <= 3
+"""
+
+USER_CLICK_PACE_SQL = _kept_pairs_sql(10_000, 5_000, 0) + """
+SELECT user_name, window_start_ms, window_end_ms, count(*) AS clicks,
+       CASE WHEN count(*) > 1 THEN (max(ts_ms) - min(ts_ms))::DOUBLE / (count(*) - 1) END
+       AS mean_gap_ms
+FROM kept WHERE user_name IS NOT NULL GROUP BY user_name, window_start_ms, window_end_ms
+"""
+
+USER_WINDOW_PATHS_SQL = _kept_pairs_sql(5_000, 5_000, 0) + """
+SELECT user_name, window_start_ms, window_end_ms,
+       coalesce(list(url ORDER BY ts_ms, arrival_seq) FILTER (url IS NOT NULL), []) AS path
+FROM kept WHERE user_name IS NOT NULL GROUP BY user_name, window_start_ms, window_end_ms
+"""

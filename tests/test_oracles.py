@@ -9,7 +9,8 @@ import os
 
 import pytest
 
-from clickweave.plans import clicks, event_time, projections, running, sql, text, windows
+from clickweave.plans import (clicks, event_time, projections, running, sql, text, visitors,
+                              windows)
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
@@ -35,6 +36,9 @@ CASES = [
     (projections, "connect_coprocess"),
     (text, "text_file_lines"), (text, "flat_map_tokens"), (text, "batch_word_count"),
     (text, "bounded_word_count_running"),
+    (visitors, "visitor_sessions"), (visitors, "product_funnel"), (visitors, "longest_pauses"),
+    (windows, "hot_pages"), (windows, "user_click_pace"), (windows, "user_window_paths"),
+    (event_time, "periodic_report_lines"),
 ]
 
 
