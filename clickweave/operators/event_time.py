@@ -131,3 +131,26 @@ def kept_window_weights(clicks: DataFrame, size_ms: int, slide_ms: int, delay_ms
     if size_ms % slide_ms:
         out = out.where(F.col("window_end_ms") > F.col("__t"))
     return out.select(*keep, "window_start_ms", "window_end_ms", "weight")
+
+
+def kept_window_ranges(clicks: DataFrame, size_ms: int, slide_ms: int, delay_ms: int,
+                       keep: list[str], order_col: str = "arrival_seq", time_col: str = "ts_ms",
+                       rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """The windows that keep each click, as the range ``first_ms`` to ``last_ms`` of their starts.
+
+    Equal rows are counted in ``weight``.  The late rule always keeps a click's latest windows, so
+    they are one range.  The size must be a multiple of the slide.
+    """
+    if size_ms % slide_ms:
+        raise ValueError("the window size must be a multiple of the slide")
+    timed = clicks.where(F.col(time_col).isNotNull())
+    timed = with_max_event_time(timed, order_col, time_col, "__before",
+                                rows_per_block=rows_per_block)
+    last = F.col(time_col) - F.pmod(F.col(time_col), F.lit(slide_ms))
+    # The first window that had not fired: its end is above the largest earlier time - delay.
+    fired = F.col("__before") - F.lit(delay_ms + size_ms)
+    open_from = fired - F.pmod(fired, F.lit(slide_ms)) + F.lit(slide_ms)
+    first = F.greatest(last - F.lit(size_ms - slide_ms), open_from)
+    return (timed.select(*keep, first.alias("first_ms"), last.alias("last_ms"))
+            .where("first_ms <= last_ms")
+            .groupBy(*keep, "first_ms", "last_ms").agg(F.count(F.lit(1)).alias("weight")))

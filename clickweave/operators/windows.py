@@ -42,6 +42,30 @@ def window_uv_pv(pairs: DataFrame, key: str | None = None, visitor: str = "user_
     return per_visitor.groupBy(*group).agg(*aggs)
 
 
+def range_uv_pv(ranges: DataFrame, slide_ms: int, size_ms: int,
+                visitor: str = "user_name") -> DataFrame:
+    """pv and uv per sliding window from ``kept_window_ranges`` that keep ``visitor``.
+
+    A visitor's overlapping ranges are cut so that each window is in one of them.  Ranges are then
+    counted over all visitors, and only these counts are spread over their windows: what is
+    shuffled doesn't grow with the number of windows a click is in.
+    """
+    views = ranges.groupBy("first_ms", "last_ms").agg(F.sum("weight").alias("pv"))
+    widest = (ranges.where(F.col(visitor).isNotNull())
+              .groupBy(visitor, "first_ms").agg(F.max("last_ms").alias("last_ms")))
+    earlier = (Window.partitionBy(visitor).orderBy("first_ms")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    fresh = F.greatest(F.col("first_ms"), F.max("last_ms").over(earlier) + F.lit(slide_ms))
+    visitors = (widest.select(fresh.alias("first_ms"), "last_ms").where("first_ms <= last_ms")
+                .groupBy("first_ms", "last_ms").agg(F.count(F.lit(1)).alias("uv")))
+    both = views.withColumn("uv", F.lit(0).cast("bigint")).unionByName(
+        visitors.withColumn("pv", F.lit(0).cast("bigint")))
+    start = F.explode(F.sequence("first_ms", "last_ms", F.lit(slide_ms).cast("bigint")))
+    return (both.select(start.alias("window_start_ms"), "pv", "uv")
+            .groupBy("window_start_ms").agg(F.sum("pv").alias("pv"), F.sum("uv").alias("uv"))
+            .withColumn("window_end_ms", F.col("window_start_ms") + F.lit(size_ms)))
+
+
 def window_pv_approx_uv(pairs: DataFrame, visitor: str = "user_name",
                         rsd: float = 0.02, weight: str | None = None) -> DataFrame:
     """Exact pv and a HyperLogLog++ estimate of distinct visitors per window.

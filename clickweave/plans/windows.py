@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.functions.text import window_report_line
-from clickweave.operators.event_time import kept_window_weights, windowed_clicks
+from clickweave.operators.event_time import (kept_window_ranges, kept_window_weights,
+                                             windowed_clicks)
 from clickweave.operators.scan import DEFAULT_ROWS_PER_BLOCK
-from clickweave.operators.windows import (WindowFold, top_per_window, window_accumulate,
+from clickweave.operators.windows import (WindowFold, range_uv_pv, top_per_window, window_accumulate,
                                           window_apply_column, window_counts_per_key,
                                           window_pv_approx_uv, window_uv_pv)
 from clickweave.sources.tables import click_log
@@ -84,6 +85,13 @@ def _per_user_ratio(spark: SparkSession, data_dir: str, size_ms: int, slide_ms:
     return window_uv_pv(pairs, key="user_name", weight="weight")
 
 
+def _ratio_over_all(spark: SparkSession, data_dir: str, size_ms: int, slide_ms: int,
+                    delay_ms: int) -> DataFrame:
+    clicks = click_log(spark, data_dir).select("arrival_seq", "user_name", "ts_ms")
+    ranges = kept_window_ranges(clicks, size_ms, slide_ms, delay_ms, ["user_name"])
+    return range_uv_pv(ranges, slide_ms, size_ms)
+
+
 def sliding_pv_per_uv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, pv div uv over 30 s windows every 2 s with 5 s delay, as a double."""
     out = _per_user_ratio(spark, data_dir, 30_000, 2_000, 5_000)
@@ -93,8 +101,7 @@ def sliding_pv_per_uv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliding_pv_per_uv_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """pv div uv over all users, 30 s windows every 2 s, 5 s delay; null when uv is 0."""
-    pairs = kept_weights(spark, data_dir, 30_000, 2_000, 5_000)
-    out = window_uv_pv(pairs, weight="weight")
+    out = _ratio_over_all(spark, data_dir, 30_000, 2_000, 5_000)
     ratio = F.when(F.col("uv") == 0, F.lit(None)).otherwise(F.expr("pv div uv"))
     return out.select("window_start_ms", "window_end_ms", "pv", "uv",
                       ratio.cast("double").alias("ratio"))
@@ -109,8 +116,7 @@ def sliding_uv_per_pv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliding_uv_per_pv_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """uv / pv over all users, 10 s windows every 5 s."""
-    pairs = kept_weights(spark, data_dir, 10_000, 5_000, 0)
-    out = window_uv_pv(pairs, weight="weight")
+    out = _ratio_over_all(spark, data_dir, 10_000, 5_000, 0)
     return out.select("window_start_ms", "window_end_ms", "pv", "uv",
                       (F.col("uv") / F.col("pv")).cast("double").alias("ratio"))
 
@@ -128,7 +134,7 @@ def hot_pages(spark: SparkSession, data_dir: str, k: int = 3, size_ms: int = 10_
               slide_ms: int = 5_000, delay_ms: int = 0) -> DataFrame:
     """The ``k`` most viewed pages of the last 10 seconds, every 5 seconds.
 
-    ``clickweave.streaming.jobs.start_hot_pages`` keeps the same ranking up to date from a stream.
+    ``clickweave.streaming.windows.hot_pages_stream`` gives the same ranking from a stream.
     """
     clicks = click_log(spark, data_dir).select("arrival_seq", "url", "ts_ms")
     pairs = kept_window_weights(clicks, size_ms, slide_ms, delay_ms, ["url"])

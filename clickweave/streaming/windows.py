@@ -9,9 +9,12 @@ HyperLogLog++ sketch per window instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickweave.operators.windows import WindowFold
 from clickweave.streaming.sources import event_time_clicks
 
 
@@ -57,3 +60,58 @@ def window_pv_approx_uv_stream(clicks: DataFrame, size_ms: int, delay_ms: int,
            .agg(F.count(F.lit(1)).alias("pv"),
                 F.approx_count_distinct("user_name", rsd).alias("uv_approx")))
     return agg.select(*_bounds(), "pv", "uv_approx")
+
+
+def window_ratios_stream(clicks: DataFrame, size_ms: int, slide_ms: int,
+                         delay_ms: int) -> DataFrame:
+    """Views per visitor (whole number) and visitors per view of each window over all users."""
+    windows = window_uv_pv_stream(clicks, size_ms, slide_ms, delay_ms)
+    per_visitor = F.when(F.col("uv") > 0, F.call_function("div", F.col("pv"), F.col("uv")))
+    return windows.select("*", per_visitor.cast("double").alias("pv_per_uv"),
+                          (F.col("uv") / F.col("pv")).alias("uv_per_pv"))
+
+
+def hot_pages_stream(clicks: DataFrame, k: int = 3, size_ms: int = 10_000, slide_ms: int = 5_000,
+                     delay_ms: int = 0, parts: int = 64) -> DataFrame:
+    """The ``k`` most viewed pages of each window, ties going to the smaller URL.
+
+    The best of each of ``parts`` groups of pages are found first, then the best of those, so no
+    list holds all pages of a window.
+    """
+    timed = event_time_clicks(clicks, delay_ms)
+    pages = (timed.groupBy(_window("event_time", size_ms, slide_ms).alias("w"), "url")
+             .agg(F.count(F.lit(1)).alias("pv")).where(F.col("url").isNotNull()))
+    page = F.struct((-F.col("pv")).alias("order"), "url", "pv")
+    best = pages.groupBy("w", F.pmod(F.xxhash64("url"), F.lit(parts)).alias("part")).agg(
+        F.slice(F.sort_array(F.collect_list(page)), 1, k).alias("best"))
+    top = best.groupBy("w").agg(F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k)
+                                .alias("best"))
+    return (top.select("w", F.posexplode("best").alias("rank", "page"))
+            .select(*_bounds("w"), (F.col("rank") + 1).alias("rank"), "page.url", "page.pv"))
+
+
+def window_accumulate_stream(clicks: DataFrame, values: list[str], fold: WindowFold, size_ms: int,
+                             slide_ms: int, delay_ms: int, key: str = "user_name") -> DataFrame:
+    """Streaming form of ``operators.windows.window_accumulate``."""
+    rows = _window_rows(clicks, values, size_ms, slide_ms, delay_ms, key)
+    out = F.aggregate("rows", fold.start, fold.add, fold.result)
+    return rows.select(key, *_bounds("w"), out.alias("out")).select(
+        key, "window_start_ms", "window_end_ms", "out.*")
+
+
+def window_apply_stream(clicks: DataFrame, columns: list[str],
+                        function: Callable[[Column, Column, Column, Column], Column], out: str,
+                        size_ms: int, slide_ms: int, delay_ms: int,
+                        key: str = "user_name") -> DataFrame:
+    """Streaming form of ``operators.windows.window_apply_column``; rows are ordered by ``columns``."""
+    rows = _window_rows(clicks, columns, size_ms, slide_ms, delay_ms, key)
+    rows = rows.select(key, *_bounds("w"), F.array_sort("rows").alias("rows"))
+    bounds = ["window_start_ms", "window_end_ms"]
+    return rows.select(key, *bounds, function(*[F.col(c) for c in [key, *bounds, "rows"]]).alias(out))
+
+
+def _window_rows(clicks: DataFrame, columns: list[str], size_ms: int, slide_ms: int, delay_ms: int,
+                 key: str) -> DataFrame:
+    timed = event_time_clicks(clicks, delay_ms)
+    return (timed.groupBy(_window("event_time", size_ms, slide_ms).alias("w"), key)
+            .agg(F.collect_list(F.struct(*columns)).alias("rows")).where(F.col(key).isNotNull()))
