@@ -7,7 +7,7 @@ serialise the job.  Here rows are cut into blocks of consecutive order values:
 
 1. every (key, block) is a window partition of bounded size, giving the
    running value inside the block;
-2. the same partitioning yields one total per (key, block) without a new shuffle;
+2. an aggregate, merged partially before its shuffle, gives one total per (key, block);
 3. an exclusive running aggregate over those totals gives each block its
    carry-in (the summary has at most one row per key and block);
 4. a join on (key, block) adds the carry-in to every row.
@@ -137,7 +137,7 @@ def running(df: DataFrame, aggs: list[RunningAgg], order_cols: list[str],
     for i, a in enumerate(aggs):
         work = work.withColumn(f"__r{i}", _window_agg(a.kind, F.col(f"__x{i}")).over(in_block))
 
-    # Block totals reuse the window's partitioning, so no new shuffle is needed.
+    # One row per key and block, summed in each task before the shuffle.
     totals = work.groupBy(*part).agg(
         *[_window_agg(a.kind, F.col(f"__x{i}")).alias(f"__t{i}") for i, a in enumerate(aggs)])
     before = Window.partitionBy(*key_cols) if key_cols else Window.partitionBy()
