@@ -2,7 +2,8 @@
 
 A vocabulary learned from ordinary text splits random strings into very short tokens.  Long runs
 of key characters with few characters per token are therefore reported too, unless they are
-digests or identifiers made of words and numbers.
+digests or identifiers made of words and numbers.  Letters of one case count as words only if the
+tokenizer reads them well.
 """
 
 from __future__ import annotations
@@ -34,6 +35,22 @@ IDENTIFIER = re.compile(r"[+/_=-]*(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)"
                         r"(?:[+/_=-]+(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+))*[+/_=-]*")
 CHARS_PER_TOKEN = 2.0
 
+# A part of a run, up to the next separator, and the parts that are letters of one case.
+PART = re.compile(r"[A-Za-z0-9]+")
+WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Long ordinary words, compounds included, have more letters per token than this in lower case;
+# 99% of random strings of 20 letters have fewer.
+LETTERS_PER_TOKEN = 2.1
+# Shorter words are too short to tell, and so are numbers.
+SHORT_WORD = 4
+LEAST_RANDOM = 20
+# Repeated marks such as xxxx have fewer different characters than this.
+LEAST_DIFFERENT = 8
+# Characters above the limit, in a row, that separate one random string from the next.
+ORDINARY_GAP = 12
+# Characters encoded together, so that the time stays in proportion to a part's length.
+PIECE = 4096
+
 SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 
@@ -44,6 +61,36 @@ def load_encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
 
 
+def excess(part: str, encoding: tiktoken.Encoding) -> float:
+    """Characters that the part lacks for its number of tokens; ordinary parts are below zero."""
+    word = WORD.fullmatch(part)
+    text = part.lower() if word else part
+    tokens = sum(len(encoding.encode_ordinary(text[i:i + PIECE]))
+                 for i in range(0, len(text), PIECE))
+    lacking = (LETTERS_PER_TOKEN if word else CHARS_PER_TOKEN) * tokens - len(part)
+    return min(lacking, 0) if part.isdigit() or word and len(part) < SHORT_WORD else lacking
+
+
+def random_parts(run: str, encoding: tiktoken.Encoding) -> list[tuple[int, int]]:
+    """Stretches of a run's parts that lack characters together; ordinary parts around them are left."""
+    parts = [(m.start(), m.end(), excess(m.group(), encoding)) for m in PART.finditer(run)]
+    found, first = [], 0
+    while first < len(parts):
+        last, total, most = first, 0.0, 0.0
+        for i in range(first, len(parts)):
+            total += parts[i][2]
+            if total > 0 and total >= most:
+                last, most = i, total
+            elif total <= max(0, most - ORDINARY_GAP):
+                break
+        start, end = parts[first][0], parts[last][1]
+        if (most > 0 and end - start >= LEAST_RANDOM
+                and len(set(run[start:end].lower())) >= LEAST_DIFFERENT):
+            found.append((start, end))
+        first = last + 1
+    return found
+
+
 def find_secrets(text: str | None, encoding: tiktoken.Encoding,
                  known: frozenset[str] = frozenset()) -> list[tuple[str, int, int]]:
     """Spans (kind, start, end) in code points, end exclusive, by start and then by kind.
@@ -57,10 +104,14 @@ def find_secrets(text: str | None, encoding: tiktoken.Encoding,
     taken = sorted((start, end) for start, _, end, _ in found)
     for m in CANDIDATE.finditer(text):
         string = m.group()
-        if (string in known or DIGEST.fullmatch(string) or IDENTIFIER.fullmatch(string)
+        if (string in known or DIGEST.fullmatch(string)
                 or any(start < m.end() and m.start() < end for start, end in taken)):
             continue
-        if len(string) < CHARS_PER_TOKEN * len(encoding.encode_ordinary(string)):
+        if IDENTIFIER.fullmatch(string):
+            found += [(m.start() + start, len(KINDS), m.start() + end, RANDOM)
+                      for start, end in random_parts(string, encoding)
+                      if string[start:end] not in known]
+        elif len(string) < CHARS_PER_TOKEN * len(encoding.encode_ordinary(string)):
             found.append((m.start(), len(KINDS), m.end(), RANDOM))
     return [(kind, start, end) for start, _, end, kind in sorted(found)]
 
