@@ -3,12 +3,14 @@
 A vocabulary learned from ordinary text splits random strings into very short tokens.  Long runs
 of key characters with few characters per token are therefore reported too, unless they are
 digests or identifiers made of words and numbers.  Letters of one case count as words only if the
-tokenizer reads them well.
+tokenizer reads them well.  The parts of a run are judged as well as the whole, so that words in
+front of a random string don't hide it.
 """
 
 from __future__ import annotations
 
 import base64
+import math
 import re
 from collections.abc import Iterator
 
@@ -35,8 +37,8 @@ IDENTIFIER = re.compile(r"[+/_=-]*(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)"
                         r"(?:[+/_=-]+(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+))*[+/_=-]*")
 CHARS_PER_TOKEN = 2.0
 
-# A part of a run, up to the next separator, and the parts that are letters of one case.
-PART = re.compile(r"[A-Za-z0-9]+")
+# A part of a run: a digest, or what stands up to the next separator; then letters of one case.
+PART = re.compile(rf"(?<![A-Za-z0-9])(?P<digest>{DIGEST.pattern})(?![A-Za-z0-9])|[A-Za-z0-9]+")
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Long ordinary words, compounds included, have more letters per token than this in lower case;
 # 99% of random strings of 20 letters have fewer.
@@ -73,7 +75,8 @@ def excess(part: str, encoding: tiktoken.Encoding) -> float:
 
 def random_parts(run: str, encoding: tiktoken.Encoding) -> list[tuple[int, int]]:
     """Stretches of a run's parts that lack characters together; ordinary parts around them are left."""
-    parts = [(m.start(), m.end(), excess(m.group(), encoding)) for m in PART.finditer(run)]
+    parts = [(m.start(), m.end(), -math.inf if m["digest"] else excess(m.group(), encoding))
+             for m in PART.finditer(run)]
     found, first = [], 0
     while first < len(parts):
         last, total, most = first, 0.0, 0.0
@@ -91,6 +94,31 @@ def random_parts(run: str, encoding: tiktoken.Encoding) -> list[tuple[int, int]]
     return found
 
 
+def random_strings(run: str, encoding: tiktoken.Encoding,
+                   known: frozenset[str]) -> list[tuple[int, int]]:
+    """Random strings of a run of key characters: all of it, or some of its parts."""
+    if len(run) < LEAST_RANDOM or run in known or DIGEST.fullmatch(run):
+        return []
+    if (not IDENTIFIER.fullmatch(run)
+            and len(run) < CHARS_PER_TOKEN * len(encoding.encode_ordinary(run))):
+        return [(0, len(run))]
+    return [(start, end) for start, end in random_parts(run, encoding)
+            if run[start:end] not in known]
+
+
+def uncovered(start: int, end: int, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """What is left of a span outside the sorted spans ``taken``."""
+    for first, last in taken:
+        if first >= end:
+            break
+        if last > start:
+            if first > start:
+                yield start, first
+            start = last
+    if start < end:
+        yield start, end
+
+
 def find_secrets(text: str | None, encoding: tiktoken.Encoding,
                  known: frozenset[str] = frozenset()) -> list[tuple[str, int, int]]:
     """Spans (kind, start, end) in code points, end exclusive, by start and then by kind.
@@ -103,16 +131,11 @@ def find_secrets(text: str | None, encoding: tiktoken.Encoding,
              in enumerate(KINDS) for m in form.finditer(text) if len(m.group(group)) >= least]
     taken = sorted((start, end) for start, _, end, _ in found)
     for m in CANDIDATE.finditer(text):
-        string = m.group()
-        if (string in known or DIGEST.fullmatch(string)
-                or any(start < m.end() and m.start() < end for start, end in taken)):
+        if m.group() in known:
             continue
-        if IDENTIFIER.fullmatch(string):
-            found += [(m.start() + start, len(KINDS), m.start() + end, RANDOM)
-                      for start, end in random_parts(string, encoding)
-                      if string[start:end] not in known]
-        elif len(string) < CHARS_PER_TOKEN * len(encoding.encode_ordinary(string)):
-            found.append((m.start(), len(KINDS), m.end(), RANDOM))
+        for start, end in uncovered(m.start(), m.end(), taken):
+            found += [(start + first, len(KINDS), start + last, RANDOM)
+                      for first, last in random_strings(text[start:end], encoding, known)]
     return [(kind, start, end) for start, _, end, kind in sorted(found)]
 
 
