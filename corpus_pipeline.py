@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.llm import byte_bpe, decontaminate, jobs, quality, secret_scan, simhash
@@ -25,15 +25,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near-duplicates.
 
-    Of rows that repeat a doc_id the first text stays; rows without a doc_id all stay, since
-    nothing names them.
+    Rows are told apart by a key of their own, so different texts may share a doc_id or have none;
+    a row without a doc_id stays only if no copy of it has one.
     """
-    groups = simhash.near_duplicates(docs.where("doc_id is not null"))
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(copies, "doc_id", "left_anti")
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    named = named.withColumn("_nth", first).where("_nth = 1").drop("_nth")
-    return named.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    rows = shared_table(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = simhash.near_duplicates(rows.select(name.alias("doc_id"), "text"))
+    copies = groups.where("doc_id._row != component_id._row").select("doc_id._row")
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
