@@ -37,18 +37,22 @@ def window_counts_stream(clicks: DataFrame, size_ms: int, slide_ms: int, delay_m
 
 
 def window_uv_pv_stream(clicks: DataFrame, size_ms: int, slide_ms: int, delay_ms: int,
-                        with_users: bool = False) -> DataFrame:
-    """pv, exact uv (and the sorted visitors) per window over all users."""
+                        with_users: bool = False, key: str | None = None) -> DataFrame:
+    """pv, exact uv (and the sorted visitors) per window, over all users or for each ``key``."""
     timed = event_time_clicks(clicks, delay_ms)
-    per_visitor = (timed.groupBy(_window("event_time", size_ms, slide_ms).alias("w"), "user_name")
+    keys = [F.col(key).alias("_key")] if key else []
+    per_visitor = (timed.groupBy(_window("event_time", size_ms, slide_ms).alias("w"), *keys,
+                                 "user_name")
                    .agg(F.count(F.lit(1)).alias("n")))
     aggs = [F.sum("n").alias("pv"), F.count("user_name").alias("uv")]
     if with_users:
         aggs.append(F.sort_array(F.collect_list("user_name")).alias("users"))
     # The window column carries the event-time watermark, so the second
     # aggregation also emits each window once, in append mode.
-    per_window = per_visitor.groupBy("w").agg(*aggs)
+    per_window = per_visitor.groupBy("w", *(["_key"] if key else [])).agg(*aggs)
     cols = _bounds("w") + ["pv", "uv"] + (["users"] if with_users else [])
+    if key:
+        return per_window.where("_key is not null").select(F.col("_key").alias(key), *cols)
     return per_window.select(*cols)
 
 
@@ -63,9 +67,12 @@ def window_pv_approx_uv_stream(clicks: DataFrame, size_ms: int, delay_ms: int,
 
 
 def window_ratios_stream(clicks: DataFrame, size_ms: int, slide_ms: int,
-                         delay_ms: int) -> DataFrame:
-    """Views per visitor (whole number) and visitors per view of each window over all users."""
-    windows = window_uv_pv_stream(clicks, size_ms, slide_ms, delay_ms)
+                         delay_ms: int, key: str | None = None) -> DataFrame:
+    """Views per visitor (whole number) and visitors per view of each window.
+
+    Windows are over all users, or for each ``key``, such as user_name.
+    """
+    windows = window_uv_pv_stream(clicks, size_ms, slide_ms, delay_ms, key=key)
     per_visitor = F.when(F.col("uv") > 0, F.call_function("div", F.col("pv"), F.col("uv")))
     return windows.select("*", per_visitor.cast("double").alias("pv_per_uv"),
                           (F.col("uv") / F.col("pv")).alias("uv_per_pv"))

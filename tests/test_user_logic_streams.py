@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from clickweave.operators.event_time import windowed_clicks
@@ -64,6 +66,12 @@ def test_window_ratios(spark, scratch):
     ratios = window_ratios_stream(stream, 5_000, 5_000, 0).where("window_start_ms = 5000")
     assert _collected(ratios.select("pv", "uv", "pv_per_uv", "uv_per_pv"), scratch, "ratios") == [
         "Row(pv=5, uv=2, pv_per_uv=2.0, uv_per_pv=0.4)"]
+    ratios = window_ratios_stream(stream, 5_000, 5_000, 0, "user_name").where(
+        "window_start_ms = 5000").drop("window_start_ms", "window_end_ms")
+    views = Counter(user for user, _, ms in ORDERED if user and 5_000 <= ms < 10_000)
+    assert _collected(ratios, scratch, "user_ratios") == sorted(
+        str(Row(user_name=user, pv=n, uv=1, pv_per_uv=float(n), uv_per_pv=1 / n))
+        for user, n in views.items())
 
 
 def test_running_reduce_survives_a_restart(spark, scratch, sf0001):
