@@ -12,8 +12,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.llm import (byte_bpe, decontaminate, hamming_search, language, quality, records,
-                            secret_scan, simhash, token_counts)
+from clickweave.llm import (byte_bpe, decontaminate, divergence, hamming_search, language, quality,
+                            records, secret_scan, simhash, token_counts)
 from clickweave.llm.shared import shared_folder, tokenizer_file
 from clickweave.sources.tables import read_table
 
@@ -117,3 +117,8 @@ def bpe_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     ranks = byte_bpe.read_ranks(Path(tokenizer_file(RANKS)).read_bytes())
     return byte_bpe.token_digests(docs, byte_bpe.fit_codec(docs, ranks))
+
+
+def source_wording(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Differences in wording between the sources of each language: lang, source, part, item, value, rank."""
+    return divergence.source_divergence(read_table(spark, data_dir, "documents"))
