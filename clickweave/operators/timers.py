@@ -7,14 +7,15 @@ which makes the batch result independent of how rows fall into micro-batches.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from clickweave.operators.keyed import Cell, process_keyed
-from clickweave.operators.scan import DEFAULT_ROWS_PER_BLOCK, running, sequence_blocks, sum_of
+from clickweave.operators.chains import NEVER, follow_chains
+from clickweave.operators.event_time import with_max_event_time
+from clickweave.operators.scan import DEFAULT_ROWS_PER_BLOCK, min_of, running, sequence_blocks
+
+# A key's chain of deadlines is followed in blocks of an hour.
+CHAIN_BLOCK_MS = 3_600_000
 
 
 def delay_timer_records(clicks: DataFrame, delay_ms: int, time_col: str = "ts_ms",
@@ -33,27 +34,8 @@ def delay_timer_records(clicks: DataFrame, delay_ms: int, time_col: str = "ts_ms
     return arrivals.unionByName(timers)
 
 
-class DeadlineChain:
-    """Reports a running count ``delay_ms`` after a row that finds no report pending."""
-
-    OUTPUT = T.StructType([T.StructField("deadline_ms", T.LongType()),
-                           T.StructField("pv", T.LongType())])
-
-    def __init__(self, delay_ms: int) -> None:
-        self.delay_ms = delay_ms
-
-    def on_row(self, cell: Cell, time_ms: int, row: tuple) -> list[tuple]:
-        cell.state = row[0]
-        if cell.timer_ms is None:
-            cell.timer_ms = time_ms + self.delay_ms
-        return []
-
-    def on_timer(self, cell: Cell, time_ms: int) -> list[tuple]:
-        return [(time_ms, cell.state)]
-
-
 def deadline_chain_reports(clicks: DataFrame, key: str, delay_ms: int, time_col: str = "ts_ms",
-                           rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+                           block_ms: int = CHAIN_BLOCK_MS) -> DataFrame:
     """Cumulative clicks per key reported at a chain of deadlines.
 
     A key's first deadline is its smallest time + delay; each next deadline is
@@ -61,26 +43,20 @@ def deadline_chain_reports(clicks: DataFrame, key: str, delay_ms: int, time_col:
     no click is later than the last deadline.  At each deadline the report holds
     the number of the key's clicks with time <= deadline, never reset.
 
-    The counts are a blocked running sum over one row per (key, time).  A pause longer than the
-    delay always starts a new chain, so a busy key's chains are followed in parallel.
+    A key is followed in blocks of ``block_ms``, so its rows in a task are at most the distinct
+    milliseconds of a block, however busy it is.
     """
     per_time = (clicks.where(F.col(key).isNotNull() & F.col(time_col).isNotNull())
                 .groupBy(key, time_col).agg(F.count(F.lit(1)).alias("__n")))
-    counted = running(per_time, [sum_of("pv", F.col("__n"))], [time_col],
-                      [sequence_blocks(per_time, time_col, rows_per_block)], [key])
-    return process_keyed(counted.select(key, time_col, "pv"), key, [time_col], ["pv"],
-                         DeadlineChain(delay_ms), DeadlineChain.OUTPUT, delay_ms)
-
-
-def _fired_schema(key: str) -> T.StructType:
-    return T.StructType([T.StructField(key, T.StringType()),
-                         T.StructField("deadline_ms", T.LongType()),
-                         T.StructField("pv", T.LongType()),
-                         T.StructField("fired_after_seq", T.LongType())])
+    deadline = F.col(time_col) + F.lit(delay_ms)
+    steps = follow_chains(per_time, key, F.col(time_col), deadline, deadline, F.col("__n"),
+                          F.floor(F.col(time_col) / block_ms))
+    return steps.select(key, F.col("until").alias("deadline_ms"), F.col("total").alias("pv"))
 
 
 def as_fired_reports(clicks: DataFrame, key: str, delay_ms: int, order_col: str = "arrival_seq",
-                     time_col: str = "ts_ms") -> DataFrame:
+                     time_col: str = "ts_ms",
+                     rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """Timer reports as a streaming job prints them, with a watermark after every click.
 
     Clicks apply in ``order_col`` order; the watermark after a click is the
@@ -94,11 +70,8 @@ def as_fired_reports(clicks: DataFrame, key: str, delay_ms: int, order_col: str
     The firing click of each candidate timer is an as-of lookup: the smallest
     order value whose running maximum time reaches time + delay + 1, found with
     a running minimum over a union of running maxima and lookups sorted by
-    time, in blocks.  The per-key chain then runs per partition, vectorised.
+    time, in blocks.  Each key's chain is followed in blocks of arrival order.
     """
-    from clickweave.operators.event_time import with_max_event_time
-    from clickweave.operators.scan import min_of, running, sequence_blocks
-
     timed = clicks.where(F.col(time_col).isNotNull())
     maxima = with_max_event_time(timed.select(order_col, time_col), order_col, time_col,
                                  before_col=None, through_col="__m")
@@ -118,35 +91,8 @@ def as_fired_reports(clicks: DataFrame, key: str, delay_ms: int, order_col: str
             .join(fire, order_col)
             .withColumn("__fire", F.when(F.col("__fire_from").isNotNull(),
                                          F.greatest(F.col(order_col), F.col("__fire_from")))))
-    laid_out = cand.repartition(key).sortWithinPartitions(key, order_col)
-
-    def fired(batches):
-        parts = list(batches)
-        if parts:
-            pdf = pd.concat(parts, ignore_index=True)
-            if not pdf.empty:
-                yield fired_partition(pdf, key, order_col, time_col, delay_ms)
-
-    return laid_out.mapInPandas(fired, _fired_schema(key))
-
-
-def fired_partition(pdf: pd.DataFrame, key: str, order_col: str, time_col: str,
-                    delay_ms: int) -> pd.DataFrame:
-    """Per key in a frame sorted by (key, order): timers set, fired and reported in turn."""
-    rows = []
-    for name, grp in pdf.groupby(key, sort=False):
-        seqs = grp[order_col].to_numpy(dtype=np.int64)
-        times = grp[time_col].to_numpy(dtype=np.int64)
-        fire = grp["__fire"].to_numpy(dtype="float64")
-        i, n = 0, len(seqs)
-        while i < n:
-            deadline = int(times[i]) + delay_ms
-            if np.isnan(fire[i]):
-                rows.append((name, deadline, n, None))
-                break
-            at = int(fire[i])
-            j = int(np.searchsorted(seqs, at, side="right"))
-            rows.append((name, deadline, j, at))
-            i = j
-    return pd.DataFrame(rows, columns=[key, "deadline_ms", "pv", "fired_after_seq"]).astype(
-        {"deadline_ms": "int64", "pv": "int64", "fired_after_seq": "Int64"})
+    fired = F.coalesce("__fire", F.lit(NEVER))
+    steps = follow_chains(cand, key, F.col(order_col), fired, F.col(time_col) + F.lit(delay_ms),
+                          F.lit(1), sequence_blocks(cand, order_col, rows_per_block))
+    return steps.select(key, F.col("label").alias("deadline_ms"), F.col("total").alias("pv"),
+                        F.when(F.col("until") != NEVER, F.col("until")).alias("fired_after_seq"))

@@ -123,7 +123,7 @@ def test_blocks_of_a_busy_key_join_up(spark, sf0001, monkeypatch):
     assert [r.n for r in rows] == list(range(1, clicks.count() + 1))
     assert {r.first for r in rows} == {clicks.orderBy("arrival_seq").first().ts_ms}
 
-    small = deadline_chain_reports(clicks, "user_name", 10_000, rows_per_block=100)
+    small = deadline_chain_reports(clicks, "user_name", 10_000, block_ms=7_000)
     whole = deadline_chain_reports(clicks, "user_name", 10_000)
     assert sorted(map(tuple, small.collect())) == sorted(map(tuple, whole.collect()))
 
