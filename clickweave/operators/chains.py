@@ -147,15 +147,19 @@ def follow_chains(rows: DataFrame, key: str, at: Column, until: Column, label: C
     """The steps of each key's chain: key, until, label and total.
 
     A step begins at a key's first row, and at the first row after each step.  ``total`` sums ``n``
-    over the key's rows up to the end of the step.  ``at`` is unique in a key and orders its rows;
-    ``until`` is at least ``at``, or NEVER; ``label`` is a number to hand on.  ``block`` must not
-    fall as ``at`` grows, and bounds the rows that a task holds.  No column may be null.
+    over the key's rows up to the end of the step.  ``at`` orders a key's rows; those with one
+    ``at`` must agree in ``until``, which is at least ``at``, or NEVER, and in ``label``, a number
+    to hand on.  ``block`` must not fall as ``at`` grows, and bounds the rows that a task holds.
+    Rows without a key or place are left out.
     """
     rows = rows.select(F.col(key).alias("name"), *(
         c.cast("long").alias(name) for name, c in (
             ("block", block), ("at", at), ("until", until), ("label", label), ("n", n))))
     kind = rows.schema["name"].dataType.simpleString()
-    rows = rows.repartition("name", "block").sortWithinPartitions("name", "block", "at")
+    # Stated here, the join's own filters are the same on both sides, which then share one shuffle.
+    rows = (rows.where("name IS NOT NULL AND block IS NOT NULL").repartition("name", "block")
+            .groupBy("name", "block", "at", "until", "label").agg(F.sum("n").alias("n"))
+            .sortWithinPartitions("name", "block", "at"))
     passages = rows.mapInPandas(_passages, f"name {kind}, " + ", ".join(f"{c} long" for c in PASSAGE[1:]))
     links = passages.repartition("name").sortWithinPartitions("name", "block", "at").mapInPandas(
         _linked, f"name {kind}, block long, from_until long, from_label long, before long, is_last boolean")

@@ -46,11 +46,9 @@ def deadline_chain_reports(clicks: DataFrame, key: str, delay_ms: int, time_col:
     A key is followed in blocks of ``block_ms``, so its rows in a task are at most the distinct
     milliseconds of a block, however busy it is.
     """
-    per_time = (clicks.where(F.col(key).isNotNull() & F.col(time_col).isNotNull())
-                .groupBy(key, time_col).agg(F.count(F.lit(1)).alias("__n")))
     deadline = F.col(time_col) + F.lit(delay_ms)
-    steps = follow_chains(per_time, key, F.col(time_col), deadline, deadline, F.col("__n"),
-                          F.floor(F.col(time_col) / block_ms))
+    steps = follow_chains(clicks, key, F.col(time_col), deadline, deadline, F.lit(1),
+                          F.col(time_col) - F.pmod(F.col(time_col), F.lit(block_ms)))
     return steps.select(key, F.col("until").alias("deadline_ms"), F.col("total").alias("pv"))
 
 
