@@ -91,6 +91,6 @@ def as_fired_reports(clicks: DataFrame, key: str, delay_ms: int, order_col: str
                                          F.greatest(F.col(order_col), F.col("__fire_from")))))
     fired = F.coalesce("__fire", F.lit(NEVER))
     steps = follow_chains(cand, key, F.col(order_col), fired, F.col(time_col) + F.lit(delay_ms),
-                          F.lit(1), sequence_blocks(cand, order_col, rows_per_block))
+                          F.lit(1), sequence_blocks(timed, order_col, rows_per_block))
     return steps.select(key, F.col("label").alias("deadline_ms"), F.col("total").alias("pv"),
                         F.when(F.col("until") != NEVER, F.col("until")).alias("fired_after_seq"))

@@ -103,6 +103,12 @@ def broker_word_count_stream(records: DataFrame, topic: str = APP_NOTES) -> Data
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def broker_word_count_upsert(records: DataFrame, table_dir: str, checkpoint_dir: str,
+                             topic: str = APP_NOTES) -> StreamingQuery:
+    """Word counts of a topic's text values, kept up to date in a table keyed by word."""
+    return upsert_stream(broker_word_count_stream(records, topic), table_dir, "word", checkpoint_dir)
+
+
 def group_count_upsert(clicks: DataFrame, table_dir: str, checkpoint_dir: str) -> StreamingQuery:
     """Non-null URLs per user, each changed count upserted into a table keyed by user."""
     counts = clicks.groupBy("user_name").agg(F.count("url").alias("cnt"))
