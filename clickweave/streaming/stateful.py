@@ -201,7 +201,10 @@ class DeadlineChainProcessor(StatefulProcessor):
     When the watermark passes the deadline, the report holds the key's clicks
     with time <= deadline (counted from the start, never reset); the first
     pending click after the deadline sets the next one.  State: the settled
-    count, the unsettled click times and the pending deadline.
+    count, the unsettled click times, the pending deadline and the last one reported.
+
+    A click at or before the last reported deadline counts in the next report.  If none is pending,
+    it sets one at its time + delay, or repeats the last report with the new count if that is later.
     """
 
     def __init__(self, delay_ms: int):
@@ -212,19 +215,27 @@ class DeadlineChainProcessor(StatefulProcessor):
         self.settled = handle.getValueState("settled", "n long")
         self.pending = handle.getListState("pending", "ts long")
         self.deadline = handle.getValueState("deadline", "t long")
+        self.reported = handle.getValueState("reported", "t long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        times = _frames(rows)["ts_ms"].dropna().astype("int64").tolist()
+        times = np.concatenate([r["ts_ms"].to_numpy(dtype=np.int64) for r in rows])
+        reported = self.reported.get()[0] if self.reported.exists() else _INT64_MIN
+        late, times = times[times <= reported], times[times > reported].tolist()
+        if len(late):
+            count = self.settled.get()[0] if self.settled.exists() else 0
+            self.settled.update((count + len(late),))
+        current = self.deadline.get()[0] if self.deadline.exists() else None
+        wanted = current
         if times:
             self.pending.appendList([(t,) for t in times])
-            earliest = min(times) + self.delay_ms
-            if self.deadline.exists():
-                current = self.deadline.get()[0]
-                if earliest < current and min(times) < current - self.delay_ms:
-                    self.handle.deleteTimer(current)
-                    self._set(earliest)
-            else:
-                self._set(earliest)
+            if current is None or min(times) < current - self.delay_ms:
+                wanted = min(times) + self.delay_ms
+        elif current is None and len(late):
+            wanted = max(int(late.min()) + self.delay_ms, reported)
+        if wanted != current:
+            if current is not None:
+                self.handle.deleteTimer(current)
+            self._set(wanted)
         return iter([])
 
     def _set(self, deadline: int) -> None:
@@ -242,6 +253,7 @@ class DeadlineChainProcessor(StatefulProcessor):
             count += k
             times = times[k:]
             out.append((key[0], deadline, count))
+            self.reported.update((deadline,))
             deadline = times[0] + self.delay_ms if times else None
             if deadline is not None and deadline > watermark:
                 break
@@ -259,17 +271,25 @@ class DeadlineChainProcessor(StatefulProcessor):
         pass
 
 
+def with_timer_clock(clicks: DataFrame, disorder_ms: int) -> DataFrame:
+    """Clicks with a time, under a watermark that drives timers but drops no late click.
+
+    Spark drops late rows by the column that carries the watermark, so that column goes no further.
+    """
+    return (clicks.where(F.col("ts_ms").isNotNull())
+            .withColumn("__event_time", F.timestamp_millis("ts_ms"))
+            .withWatermark("__event_time", f"{disorder_ms + 1} milliseconds").drop("__event_time"))
+
+
 def periodic_reports_stream(clicks: DataFrame, delay_ms: int = 10_000,
                             disorder_ms: int = 0) -> DataFrame:
     """Streaming deadline-chain reports per user over clicks with ``ts_ms``.
 
-    The watermark trails the largest event time by ``disorder_ms`` + 1 ms, so a
-    click exactly at the watermark is still accepted.
+    The watermark trails the largest event time by ``disorder_ms`` + 1 ms.  It only fires timers:
+    clicks behind it count too, however late they are.
     """
-    timed = (clicks.where(F.col("user_name").isNotNull() & F.col("ts_ms").isNotNull())
-             .select("user_name", "ts_ms", F.timestamp_millis("ts_ms").alias("event_time"))
-             .withWatermark("event_time", f"{disorder_ms + 1} milliseconds"))
-    return timed.groupBy("user_name").transformWithStateInPandas(
+    timed = with_timer_clock(clicks.where("user_name IS NOT NULL"), disorder_ms)
+    return timed.select("user_name", "ts_ms").groupBy("user_name").transformWithStateInPandas(
         statefulProcessor=DeadlineChainProcessor(delay_ms), outputStructType=CHAIN_OUTPUT,
         outputMode="Append", timeMode="EventTime")
 
@@ -286,11 +306,13 @@ class DelayTimerProcessor(StatefulProcessor):
     """Keyed by the timer time itself, so equal timers share one key and fire once.
 
     Event-time mode registers the key's time; processing-time mode registers
-    the wall clock + delay and stamps arrivals with the wall clock.
+    the wall clock + delay and stamps arrivals with the wall clock.  A fired event-time timer is
+    remembered for ``memory_ms``, so that a click later than it doesn't fire it again.
     """
 
-    def __init__(self, delay_ms: int, processing_time: bool = False):
+    def __init__(self, delay_ms: int, processing_time: bool = False, memory_ms: int = 86_400_000):
         self.delay_ms = delay_ms
+        self.memory_ms = memory_ms
         self.processing_time = processing_time
 
     def init(self, handle: StatefulProcessorHandle) -> None:
@@ -314,7 +336,13 @@ class DelayTimerProcessor(StatefulProcessor):
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         fired = expiredTimerInfo.getExpiryTimeInMs()
-        self.registered.clear()
+        if fired != self.registered.get()[0]:
+            self.registered.clear()
+            return
+        if self.processing_time:
+            self.registered.clear()
+        else:
+            self.handle.registerTimer(fired + self.memory_ms)
         yield pd.DataFrame({"kind": ["timer"], "time_ms": [fired],
                             "arrival_seq": pd.array([None], dtype="Int64")})
 
@@ -324,11 +352,12 @@ class DelayTimerProcessor(StatefulProcessor):
 
 def delay_timers_stream(clicks: DataFrame, delay_ms: int = 10_000,
                         disorder_ms: int = 0) -> DataFrame:
-    """Streaming delay timers in event time; timers at one time fire once."""
-    timed = (clicks.where(F.col("ts_ms").isNotNull())
-             .select("arrival_seq", "ts_ms", (F.col("ts_ms") + delay_ms).alias("__fire"),
-                     F.timestamp_millis("ts_ms").alias("event_time"))
-             .withWatermark("event_time", f"{disorder_ms + 1} milliseconds"))
+    """Streaming delay timers in event time; timers at one time fire once.
+
+    Every click gets its arrival record at once, however late it is.
+    """
+    timed = with_timer_clock(clicks, disorder_ms).select(
+        "arrival_seq", "ts_ms", (F.col("ts_ms") + delay_ms).alias("__fire"))
     return timed.groupBy("__fire").transformWithStateInPandas(
         statefulProcessor=DelayTimerProcessor(delay_ms), outputStructType=TIMER_OUTPUT,
         outputMode="Append", timeMode="EventTime")

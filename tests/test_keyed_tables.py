@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from clickweave.plans import broker, sql
+from clickweave.plans import sql, text
 from clickweave.sinks import tables
 from clickweave.sinks.tables import KeyedTable, read_keyed_table
 from clickweave.sources.tables import broker_records
@@ -73,5 +73,5 @@ def test_word_counts_of_a_topic_are_kept_in_a_table(spark, scratch, odd):
     schema = broker_records(spark, odd).schema
     stream = read_parquet_stream(spark, f"{scratch}/in", schema, max_files_per_trigger=1)
     run_to_end(broker_word_count_upsert(stream, f"{scratch}/table", f"{scratch}/checkpoint"))
-    want = counts(broker.broker_word_count(spark, odd).select("word", "count"))
+    want = counts(text.broker_word_count(spark, odd).select("word", "count"))
     assert counts(read_keyed_table(spark, f"{scratch}/table").select("word", "count")) == want

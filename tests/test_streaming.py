@@ -134,3 +134,31 @@ def test_broker_streams_match_batch(spark, scratch):
                        mode="complete"))
     assert _rows(spark.table("bwc"), ["word", "count"]) == _rows(
         text.broker_word_count(spark, data_dir), ["word", "count"])
+
+
+def test_late_clicks_count_in_timer_streams(spark, scratch):
+    import pyarrow as pa
+    hour = 3_600_000
+    times = [("Ann", 10 * hour), ("Bob", 10 * hour + 1), ("Ann", 10 * hour + 30_000), ("Zed", 11 * hour),
+             # Hours late: one behind all reports, one after a deadline that was reported, one twice.
+             ("Ann", hour), ("Bob", 10 * hour + 15_000), ("Bob", 10 * hour + 15_000), ("Zed", 12 * hour),
+             ("Zed", 13 * hour)]
+    table = pa.table({"arrival_seq": range(len(times)), "click_id": range(len(times)),
+                      "user_name": [u for u, _ in times], "url": ["./home"] * len(times),
+                      "ts_ms": [t for _, t in times]})
+    stage_parquet(table, f"{scratch}/in", "arrival_seq", len(times))
+    stream = read_parquet_stream(spark, f"{scratch}/in", CLICK_SCHEMA, max_files_per_trigger=1)
+    run_to_end(_memory(delay_timers_stream(stream), "late_timers", f"{scratch}/ck1"))
+    rows = spark.table("late_timers").collect()
+    assert sorted(r.arrival_seq for r in rows if r.kind == "arrival") == list(range(len(times)))
+    fired = sorted(r.time_ms for r in rows if r.kind == "timer")
+    assert fired == sorted({t + 10_000 for _, t in times if t < 13 * hour})
+
+    run_to_end(_memory(periodic_reports_stream(stream), "late_reports", f"{scratch}/ck2"))
+    # A report is repeated where late clicks change its count: the last one holds them all.
+    reports = {}
+    for row in spark.table("late_reports").collect():
+        user = reports.setdefault(row.user_name, {})
+        user[row.deadline_ms - 10 * hour] = max(row.pv, user.get(row.deadline_ms - 10 * hour, 0))
+    assert reports["Ann"] == {10_000: 1, 40_000: 3}
+    assert reports["Bob"] == {10_001: 1, 25_000: 3}
