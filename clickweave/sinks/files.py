@@ -11,7 +11,6 @@ from clickweave.sources.csv_clicks import (quarantined, read_click_csv, read_cli
 # The CSV writer trims leading spaces unless told not to; URLs start with one.
 CSV_WRITE_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                      "header": "false", "escape": '"'}
-GIBIBYTE = 1 << 30
 
 
 def append_csv(rows: DataFrame, out_dir: str) -> None:
@@ -50,21 +49,6 @@ def write_bucketed_text(lines: DataFrame, out_dir: str, max_records_per_file: in
     writer.text(out_dir)
 
 
-def export_text_stream(lines: DataFrame, out_dir: str, checkpoint_dir: str,
-                       roll_interval: str = "15 minutes",
-                       max_line_bytes: int = 8192) -> StreamingQuery:
-    """Stream (bucket, line) rows into hour-bucket folders, rolling files by age and size.
-
-    Each trigger (every ``roll_interval``) closes its files, which is the age
-    limit; files of lines up to ``max_line_bytes`` long stay below 1 GiB.  The file sink's commit log makes a restart lose and repeat nothing.
-    """
-    return (lines.select("bucket", "line").writeStream.format("text")
-            .partitionBy("bucket").option("path", out_dir)
-            .option("maxRecordsPerFile", str(max(1, GIBIBYTE // max_line_bytes)))
-            .option("checkpointLocation", checkpoint_dir)
-            .trigger(processingTime=roll_interval).outputMode("append").start())
-
-
 def read_bucketed_text(spark: SparkSession, out_dir: str) -> DataFrame:
     """Read a bucketed text export back as (bucket, line)."""
     return (spark.read.option("basePath", out_dir).text(out_dir)

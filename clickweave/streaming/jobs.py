@@ -19,7 +19,7 @@ from clickweave.functions.text import hour_bucket
 from clickweave.operators.running import changelog_records
 from clickweave.operators.words import tokens
 from clickweave.plans.clicks import click_text_lines
-from clickweave.sinks.files import export_text_stream
+from clickweave.sinks.rolling import export_text_stream
 from clickweave.sinks.tables import upsert_stream
 from clickweave.sources.broker import (APP_NOTES, parse_web_clicks, quarantined_records,
                                        topic_strings, valid_web_clicks)
