@@ -106,7 +106,9 @@ def write_token_records(docs: DataFrame, tokenizer_json: str, end_id: int, folde
 
     store, root = _open(folder)
     store.create_dir(root, recursive=True)
-    shards = max(1, round(chars / file_chars), min(48, round(chars / 1_000_000)))
+    # Each file's task learns its words anew, so there are no more files than keep all cores busy.
+    cores = spark.sparkContext.defaultParallelism
+    shards = max(1, round(chars / file_chars), min(cores, round(chars / 1_000_000)))
     index = (docs.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
              .mapInPandas(write, INDEX).withColumn("shard", F.spark_partition_id().cast("long")))
     index.write.parquet(f"{folder}/index")
