@@ -77,15 +77,15 @@ def union_all_users(spark: SparkSession, data_dir: str, name_a: str = HOT_USER,
 
 def connect_coprocess(spark: SparkSession, data_dir: str, n_int: int | None = None,
                       n_long: int | None = None) -> DataFrame:
-    """An int stream 1..n_int and a long stream 1..n_long, each labelled by its own handler.
+    """An integer stream 1..n_int and a long stream 1..n_long, each labelled by its own handler.
 
-    By default both lengths are the click log's row count.
+    By default both lengths are the click log's row count, which may exceed 32 bits.
     """
     if n_int is None or n_long is None:
         n = click_log(spark, data_dir).count()
         n_int = n if n_int is None else n_int
         n_long = n if n_long is None else n_long
-    ints = spark.range(1, n_int + 1).select(F.col("id").cast("int").alias("value"))
+    ints = spark.range(1, n_int + 1).select(F.col("id").alias("value"))
     longs = spark.range(1, n_long + 1).select(F.col("id").alias("value"))
     return labelled_union(ints, longs)
 

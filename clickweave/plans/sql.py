@@ -77,6 +77,17 @@ def rowtime_view(spark: SparkSession, data_dir: str, view: str = "clicks_rowtime
     return spark.table(view)
 
 
+def register_click_stream(clicks: DataFrame, view: str, delay: str = "5 seconds") -> DataFrame:
+    """Register a stream of clicks as a view for SQL, with ``rt`` as its event time.
+
+    A projection or filter over the view is an append-only stream.  A window over ``rt`` ends when
+    the largest event time has passed it by ``delay``.  Clicks without a time have a null ``rt``.
+    """
+    timed = clicks.withColumn("rt", F.timestamp_millis("ts_ms")).withWatermark("rt", delay)
+    timed.createOrReplaceTempView(view)
+    return clicks.sparkSession.table(view)
+
+
 SQL_OVER_STREAM_SQL = "SELECT user_name FROM click_log"
 
 TABLE_SELECT_WHERE_SQL = "SELECT user_name, url FROM click_log WHERE user_name = 'Ostravel'"

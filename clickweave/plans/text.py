@@ -40,7 +40,7 @@ def bounded_word_count_running(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_word_count_running(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final result of the streaming running word count, which equals the bounded one.
 
-    ``clickweave.streaming.words.running_word_count_stream`` is the streaming job.
+    ``clickweave.streaming.jobs.running_word_count_stream`` is the streaming job.
     """
     return bounded_word_count_running(spark, data_dir)
 

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from clickweave.operators.scan import count_of, running
 
 ROWS_PER_BUCKET = 1_000_000
+# Lists of at most so many users or URLs are sent whole to the task that makes a stream's rows.
+SENT_VALUES = 1_000_000
 
 
 def indexed_values(values: DataFrame, col: str, out: str = "idx") -> tuple[DataFrame, int]:
@@ -67,12 +69,20 @@ def clicks_from_seq(seqs: DataFrame, seed: int, start_ms: int, user_idx: DataFra
 
 def generate_click_stream(spark: SparkSession, rows_per_second: int, seed: int, start_ms: int,
                           users: DataFrame, urls: DataFrame) -> DataFrame:
-    """Streaming form: rows in seq order at a given rate, same values as the table form."""
+    """Streaming form: rows in seq order at a given rate, same values as the table form.
+
+    The rate is kept by the clock, one task makes the rows in order, and lists that go to it whole
+    leave the order as it is.  With longer lists than SENT_VALUES, only the rows of different
+    micro-batches come in order.
+    """
     user_idx, n_users = indexed_values(users, "user_name")
     url_idx, n_urls = indexed_values(urls, "url")
-    seqs = (spark.readStream.format("rate-micro-batch")
-            .option("rowsPerBatch", str(rows_per_second)).load()
-            .select(F.col("value").alias("seq")))
+    if n_users == 0 or n_urls == 0:
+        raise ValueError("user and URL lists must not be empty")
+    if max(n_users, n_urls) <= SENT_VALUES:
+        user_idx, url_idx = F.broadcast(user_idx), F.broadcast(url_idx)
+    seqs = (spark.readStream.format("rate").option("rowsPerSecond", str(rows_per_second))
+            .option("numPartitions", "1").load().select(F.col("value").alias("seq")))
     return clicks_from_seq(seqs, seed, start_ms, user_idx, n_users, url_idx, n_urls)
 
 
