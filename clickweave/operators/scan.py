@@ -31,6 +31,11 @@ from pyspark.sql import types as T
 DEFAULT_ROWS_PER_BLOCK = 4_000_000
 # The carry-in table of a keyless scan is broadcast; this many blocks is its bound.
 MAX_BLOCKS = 1_000_000
+# Stretches of an order column with equal parts of its rows, and the part that each end has alone.
+STRETCHES = 16
+TAIL = 0.001
+# The sketch of quantiles is right to one in so many rows, well below TAIL.
+SKETCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -60,18 +65,36 @@ def min_of(name: str, expr: Column) -> RunningAgg:
 
 def sequence_blocks(df: DataFrame, order_col: str,
                     rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> Column:
-    """Block number of a numeric order column: equal-width ranges sized by the row count.
+    """Block number of an integer order column, for blocks of about ``rows_per_block`` rows.
 
-    One small aggregate (min, max, count of the column) fixes the width, so that
-    blocks average ``rows_per_block`` rows and their number stays below MAX_BLOCKS.
+    Blocks follow the order and stay below MAX_BLOCKS or a few more.  A sketch of the column's
+    quantiles cuts it into stretches with a known part of the rows, and each stretch into blocks of
+    equal width.  So values far from all others, or dense and sparse times, leave most blocks near
+    their size: one block holds a sixteenth of the rows at most, and the ends a thousandth.
     """
-    lo, hi, n = df.agg(F.min(order_col), F.max(order_col), F.count(order_col)).first()
-    if not n:
+    n = df.agg(F.count(order_col)).first()[0]
+    blocks = min(MAX_BLOCKS, math.ceil(n / rows_per_block))
+    if blocks <= 1:
         return F.lit(0).cast("bigint")
-    blocks = min(MAX_BLOCKS, max(1, math.ceil(n / rows_per_block)))
-    width = max(1, math.ceil((hi - lo + 1) / blocks))
-    # Integer division keeps 64-bit order values exact.
-    return F.expr(f"(`{order_col}` - ({lo})) div {width}")
+    parts = sorted({0.0, TAIL, *(i / STRETCHES for i in range(1, STRETCHES)), 1 - TAIL, 1.0})
+    cuts = df.agg(F.percentile_approx(order_col, parts, SKETCH)).first()[0]
+    # The sketch may miss the outermost values; they belong to the outermost stretches.
+    counts = [max(1, math.ceil(blocks * (b - a))) for a, b in zip(parts, parts[1:])]
+    value = F.col(order_col)
+
+    def block(first: int, last: int) -> Column:
+        """The block of a value that lies in stretches ``first`` to ``last``."""
+        if first < last:
+            middle = (first + last + 1) // 2
+            return F.when(value < cuts[middle], block(first, middle - 1)).otherwise(
+                block(middle, last))
+        width = (cuts[first + 1] - cuts[first]) // counts[first] + 1
+        # Integer division keeps 64-bit order values exact.
+        within = F.call_function("div", value - F.lit(cuts[first]), F.lit(width))
+        return F.when(value.isNotNull(), sum(counts[:first]) + F.greatest(
+            F.lit(0), F.least(F.lit(counts[first] - 1), within))).cast("bigint")
+
+    return block(0, len(counts) - 1)
 
 
 def _key_columns(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:

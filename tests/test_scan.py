@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clickweave.operators.running import keyed_running
-from clickweave.operators.scan import count_of, max_of, min_of, sum_of
+from clickweave.operators.scan import count_of, max_of, min_of, sequence_blocks, sum_of
 
 
 @pytest.mark.parametrize("rows_per_block", [1, 7, 100, 10_000])
@@ -40,3 +41,17 @@ def test_exclusive_scan_starts_with_null(spark):
     values = {r.seq: r.before for r in got.collect()}
     assert values[0] is None
     assert all(values[i] == 10 for i in range(1, 10))
+
+
+@pytest.mark.parametrize("values, largest", [
+    ([*range(20_000), 10**15], 200),                                # one value far behind the rest
+    ([-(10**15), *range(5_000), *range(10**12, 10**12 + 15_000)], 1_300),   # a wide gap
+    ([i * i for i in range(20_000)], 1_300),                        # ever sparser
+    ([5] * 300 + [None] * 10, 300)])
+def test_blocks_keep_their_size_and_order(spark, values, largest):
+    rows = spark.createDataFrame([(v,) for v in values], "v long")
+    blocks = rows.select("v", sequence_blocks(rows, "v", 100).alias("b")).collect()
+    found = sorted((r.v, r.b) for r in blocks if r.v is not None)
+    assert [b for _, b in found] == sorted(b for _, b in found)
+    assert max(Counter(b for _, b in found).values()) <= largest
+    assert all(r.b is None for r in blocks if r.v is None)
