@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from clickweave.functions.text import hour_bucket
+from clickweave.operators.event_time import assign_windows
 from clickweave.operators.running import changelog_records
 from clickweave.operators.words import tokens
 from clickweave.plans.clicks import click_text_lines
@@ -180,6 +181,26 @@ def start_ingest(records: DataFrame, table_dir: str, quarantine_dir: str, checkp
     return [clean, bad]
 
 
+def broker_windows_upsert(records: DataFrame, table_dir: str, quarantine_dir: str,
+                          checkpoint_dir: str, size_ms: int = 5000) -> list[StreamingQuery]:
+    """Page views and users of web clicks per window of record time, in a table keyed by its start.
+
+    A window is published with its first records and corrected by later ones, however late: after a
+    replay of the whole topic the table holds each window once, with its final values.  The
+    checkpoint keeps every window's users, so all windows stay open.  Invalid records go to
+    ``quarantine_dir``.
+    """
+    parsed = parse_web_clicks(records)
+    pairs = assign_windows(valid_web_clicks(parsed).select("user_name", "ts_ms"), size_ms, size_ms)
+    windows = pairs.groupBy("window_start_ms", "window_end_ms").agg(
+        F.count(F.lit(1)).alias("pv"), F.sort_array(F.collect_set("user_name")).alias("users"))
+    windows = windows.select("window_start_ms", "window_end_ms", "pv",
+                             F.size("users").cast("long").alias("uv"), "users")
+    bad = (quarantined_records(parsed).writeStream.format("parquet").option("path", quarantine_dir)
+           .option("checkpointLocation", f"{checkpoint_dir}/quarantine").start())
+    return [upsert_stream(windows, table_dir, "window_start_ms", f"{checkpoint_dir}/windows"), bad]
+
+
 def start_click_text_export(clicks: DataFrame, out_dir: str, checkpoint_dir: str,
                             roll_interval: str = "15 minutes") -> StreamingQuery:
     """Render clicks as text lines into hour-bucket folders, rolling files by age and size."""

@@ -8,11 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from clickweave.plans import sql, text
+from clickweave.plans import broker, sql, text
 from clickweave.sinks import tables
 from clickweave.sinks.tables import KeyedTable, read_keyed_table
 from clickweave.sources.tables import broker_records
-from clickweave.streaming.jobs import broker_word_count_upsert, group_count_upsert
+from clickweave.streaming.jobs import (broker_windows_upsert, broker_word_count_upsert,
+                                       group_count_upsert)
 from clickweave.streaming.sources import CLICK_SCHEMA, read_parquet_stream
 from tests.replay import run_to_end, stage_parquet
 
@@ -75,3 +76,17 @@ def test_word_counts_of_a_topic_are_kept_in_a_table(spark, scratch, odd):
     run_to_end(broker_word_count_upsert(stream, f"{scratch}/table", f"{scratch}/checkpoint"))
     want = counts(text.broker_word_count(spark, odd).select("word", "count"))
     assert counts(read_keyed_table(spark, f"{scratch}/table").select("word", "count")) == want
+
+
+def test_windows_of_a_topic_end_with_final_values(spark, scratch, odd):
+    records = pq.read_table(os.path.join(odd, "broker_records.parquet"))
+    schema = broker_records(spark, odd).schema
+    for files in ((0, 2), (2, 3)):  # the second part arrives after a restart
+        stage_parquet(records, f"{scratch}/in", "offset", 3, *files)
+        stream = read_parquet_stream(spark, f"{scratch}/in", schema, max_files_per_trigger=1)
+        for query in broker_windows_upsert(stream, f"{scratch}/table", f"{scratch}/bad", f"{scratch}/ck"):
+            run_to_end(query)
+    want = broker.broker_click_window_uv_pv(spark, odd)
+    found = read_keyed_table(spark, f"{scratch}/table").select(want.columns)
+    assert sorted(map(str, found.collect())) == sorted(map(str, want.collect()))
+    assert spark.read.parquet(f"{scratch}/bad").count() == broker.click_ingest_quarantine(spark, odd).count()
