@@ -162,3 +162,23 @@ def test_late_clicks_count_in_timer_streams(spark, scratch):
         user[row.deadline_ms - 10 * hour] = max(row.pv, user.get(row.deadline_ms - 10 * hour, 0))
     assert reports["Ann"] == {10_000: 1, 40_000: 3}
     assert reports["Bob"] == {10_001: 1, 25_000: 3}
+
+
+@pytest.mark.parametrize("windows_of", [
+    lambda clicks: window_uv_pv_stream(clicks, 600_000, 600_000, 5_000, with_users=True),
+    lambda clicks: window_counts_stream(clicks, 600_000, 300_000, 5_000)], ids=["visitors", "users"])
+def test_a_restart_neither_loses_nor_repeats_windows(spark, scratch, windows_of):
+    log = pq.read_table(os.path.join(data_root(), "odd", "click_log.parquet"))
+
+    def run(name: str, *parts: tuple[int, int]) -> list:
+        for part in parts:
+            stage_parquet(log, f"{scratch}/{name}/in", "ts_ms", 4, *part)
+            clicks = read_parquet_stream(spark, f"{scratch}/{name}/in", CLICK_SCHEMA,
+                                         max_files_per_trigger=1)
+            run_to_end(windows_of(clicks).writeStream.format("parquet").outputMode("append")
+                       .option("checkpointLocation", f"{scratch}/{name}/ck").start(f"{scratch}/{name}/out"))
+        return sorted(map(str, spark.read.parquet(f"{scratch}/{name}/out").collect()))
+
+    restarted = run("restarted", (0, 1), (1, 3), (3, 4))
+    assert restarted == run("whole", (0, 4)) and len(restarted) > 10
+    assert len(restarted) == len(set(restarted))
