@@ -1,8 +1,8 @@
 """Byte-level BPE as Spark expressions: words are merged by rank, ids decode to their bytes.
 
-The words of a text are encoded on their own.  Frequent words of the corpus are encoded once; the
-table of them is small by construction and goes to every task.  All other words are encoded where
-they stand, by the same expression.
+The words of a text are encoded on their own.  Tokens and frequent words of the corpus are looked up
+in a table, which is small by construction and goes to every task.  All other words are merged where
+they stand, by the same expression that encoded the frequent ones.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import json
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,8 +27,14 @@ from clickweave.llm.shared import shared_table
 SPLIT = r"""(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A frequent word makes up at least one in so many words, so there are never more of them.
 FREQUENT = 1 << 24
-RANK_BUCKETS = 1 << 14
+PAIR_BUCKETS = 1 << 15
 PIECE_ROWS = 2000
+# Rows of more tokens join all equal pairs at once.
+LONG_ROW = 256
+# Longer rare words are first cut where no token reaches across.
+LONG_WORD = 64
+FIRST_CHAR = 0x10000
+NO_TOKEN = chr(0x10FFFF)
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -41,60 +48,105 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def merged_ids(word: Column, ranks: dict[bytes, int]) -> Column:
-    """Token ids of one word, as an array of int.
+def last_merges(ranks: dict[bytes, int]) -> dict[tuple[int, int], int]:
+    """The two tokens that each longer token is finally joined from, with its id.
 
-    The word is a row of byte strings in hex, ``<61><62>``.  Each step of the fold joins, from left
-    to right, every pair with the lowest rank, until no pair has one.
+    Merging the bytes of a token by rank always ends with the same two parts, in any text around
+    them, so no other pair ever gives this token.
     """
-    buckets: list[dict[str, int]] = [{} for _ in range(RANK_BUCKETS)]
+    pairs = {}
     for token, rank in ranks.items():
-        name = token.hex().upper()
-        buckets[xxhash.xxh64_intdigest(name.encode(), 42) % RANK_BUCKETS][name] = rank
-    # Looking a key up in a Spark map reads all its keys, so the literal is many small maps.
-    table = F.from_json(F.lit(json.dumps(buckets)), "array<map<string,int>>")
-    return _let(table, lambda ranks_by_slot: _fold_merges(word, ranks_by_slot))
-
-
-def _fold_merges(word: Column, table: Column) -> Column:
-    def rank_of(name: Column) -> Column:
-        slot = F.xxhash64(name).bitwiseAND(F.lit(RANK_BUCKETS - 1)).cast("int")
-        return F.try_element_at(F.get(table, slot), name)
+        parts = [token[i:i + 1] for i in range(len(token))]
+        while len(parts) > 2:
+            best, i = min((ranks.get(a + b, rank), i)
+                          for i, (a, b) in enumerate(zip(parts, parts[1:])))
+            if best >= rank:
+                break
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        if len(parts) == 2:
+            pairs[ranks[parts[0]], ranks[parts[1]]] = rank
+    return pairs
 
-    def tokens(row: Column) -> Column:
-        return F.regexp_extract_all(row, F.lit("[0-9A-F]+"), F.lit(0))
 
-    def ranked_pairs(row: Column) -> Column:
-        """Rank of each token joined with the next, and the token's place, in one number."""
-        return F.transform(row, lambda token, i: F.shiftleft(
-            rank_of(F.concat(token, F.get(row, i + 1))).cast("long"), 32) + i)
+def _char(token: int) -> str:
+    """The character that stands for a token in a row of tokens; their order is that of the ids."""
+    return chr(FIRST_CHAR + token)
 
-    def step(state: Column, _: Column) -> Column:
-        def join(row: Column) -> Column:
-            return _let(F.array_min(ranked_pairs(row)), lambda best: F.when(
-                best.isNull(), F.struct(state["row"].alias("row"), F.lit(True).alias("done")))
-                .otherwise(_let(best.bitwiseAND(F.lit((1 << 32) - 1)).cast("int"), lambda i: replaced(F.get(row, i),
-                                                                     F.get(row, i + 1)))))
 
-        def replaced(a: Column, b: Column) -> Column:
-            old = F.concat(F.lit("<"), a, F.lit("><"), b, F.lit(">"))
-            new = F.concat(F.lit("<"), a, b, F.lit(">"))
-            return F.struct(F.replace(state["row"], old, new).alias("row"),
-                            F.lit(False).alias("done"))
-
-        return F.when(state["done"], state).otherwise(_let(tokens(state["row"]), join))
+def merged_ids(word: Column, ranks: dict[bytes, int]) -> Column:
+    """Token ids, as an array of int, of a word that isn't a token itself.
 
-    whole = F.hex(F.encode(word, "UTF-8"))
-    start = F.struct(F.regexp_replace(whole, "(..)", "<$1>").alias("row"),
-                     rank_of(whole).isNotNull().alias("done"))
-    folded = F.aggregate(F.sequence(F.lit(1), F.octet_length(word)), start, step,
-                         lambda s: F.transform(tokens(s["row"]), rank_of))
-    return _let(rank_of(whole), lambda r: F.when(r.isNotNull(), F.array(r)).otherwise(folded))
+    The word is a row of tokens, one character each, beside a row with the token that each one
+    would form with the next.  Each step of the fold joins the pair with the lowest rank and looks
+    up its two new neighbours only, until no pair has a rank.
+    """
+    buckets: list[dict[str, str]] = [{} for _ in range(PAIR_BUCKETS)]
+    for (a, b), token in last_merges(ranks).items():
+        pair = _char(a) + _char(b)
+        buckets[xxhash.xxh64_intdigest(pair.encode(), 42) % PAIR_BUCKETS][pair] = _char(token)
+    # Looking a key up in a Spark map reads all its keys, so the literal is many small maps.
+    table = F.from_json(F.lit(json.dumps(buckets)), "array<map<string,string>>")
+    octets = "".join(map(chr, range(256)))
+    row = F.translate(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), octets,
+                      "".join(_char(ranks[bytes([i])]) for i in range(256)))
+    # The dot in front joins with nothing, so that each pair has a neighbour on its left.
+    return _let(table, lambda by_slot: _fold_merges(F.concat(F.lit("."), row), by_slot))
+
+
+def _fold_merges(row: Column, table: Column) -> Column:
+    none = F.lit(NO_TOKEN)
+
+    def joined(pair: Column) -> Column:
+        slot = F.xxhash64(pair).bitwiseAND(F.lit(PAIR_BUCKETS - 1)).cast("int")
+        return F.coalesce(F.try_element_at(F.get(table, slot), pair), none)
+
+    def state(tokens: Column) -> Column:
+        pairs = _let(F.split(tokens, ""), lambda chars: F.transform(
+            chars, lambda char, i: joined(F.concat(char, F.get(chars, i + 1)))))
+        return F.struct(tokens.alias("row"), F.array_join(pairs, "").alias("pairs"))
+
+    def step(now: Column, _: Column) -> Column:
+        tokens, pairs = now["row"], now["pairs"]
+
+        def join_one(best: Column, i: Column) -> Column:
+            left = joined(F.concat(F.substring(tokens, i - 1, F.lit(1)), best))
+            right = joined(F.concat(best, F.substring(tokens, i + 2, F.lit(1))))
+            return F.struct(F.overlay(tokens, best, i, F.lit(2)).alias("row"),
+                            F.overlay(pairs, F.concat(left, right), i - 1, F.lit(3)).alias("pairs"))
+
+        def join(best: Column) -> Column:
+            # Long rows, such as a ruled line, join all equal pairs in one step.
+            place = F.instr(pairs, best)
+            done = F.struct(tokens.alias("row"), F.lit("").alias("pairs"))
+            return F.when(best == none, done).when(
+                F.length(tokens) > LONG_ROW,
+                _let(F.replace(tokens, F.substring(tokens, place, F.lit(2)), best), state)
+            ).otherwise(_let(place, lambda i: join_one(best, i)))
+
+        return F.when(pairs == "", now).otherwise(_let(F.array_min(F.split(pairs, "")), join))
+
+    return F.aggregate(
+        F.sequence(F.lit(1), F.length(row)), _let(row, state), step,
+        lambda end: F.transform(F.split(F.substring(end["row"], 2, (1 << 31) - 1), ""),
+                                lambda token: F.ascii(token) - FIRST_CHAR))
+
+
+def _independent_parts(word: str, ranks: dict[bytes, int], longest: int) -> list[str]:
+    """Cut a word at each character that no token in it reaches across, so parts merge alone."""
+    code = word.encode()
+    parts, start, reach = [], 0, 0
+    for i in range(len(code)):
+        if i >= reach and start < i and code[i] & 0xC0 != 0x80:
+            parts.append(code[start:i].decode())
+            start = i
+        reach = max(reach, next((i + size for size in range(longest, 1, -1)
+                                 if code[i:i + size] in ranks), 0))
+    return [*parts, code[start:].decode()]
 
 
 @dataclass(frozen=True)
 class BpeCodec:
-    """Ranks, and the frequent words of a corpus with their ids."""
+    """Ranks, and the tokens and frequent words of a corpus with their ids."""
 
     ranks: dict[bytes, int]
     words: pa.Array
@@ -104,42 +156,28 @@ class BpeCodec:
         """Add column ``ids``, the token ids of column ``text``, to ``docs``.
 
         Null and empty texts have no ids.  A column that already has the new name is replaced.
+        Texts of any length are encoded whole; one row's words and ids must fit in a task.
         """
         words = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(SPLIT), F.lit(0))
         docs = docs.withColumn("_words", words).drop(ids)  # which may be ``text`` itself
-        shared = docs.sparkSession.sparkContext.broadcast((self.words, self.ids))
+        shared = docs.sparkSession.sparkContext.broadcast(
+            (self.words, self.ids, self.ranks))
 
-        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            """Add the words that are not frequent."""
-            for batch in _pieces(batches):
-                lists = _from_zero(batch["_words"])
-                missing = pc.is_null(pc.index_in(lists.values, value_set=shared.value[0]))
-                before = np.append(0, np.cumsum(missing.to_numpy(zero_copy_only=False)))
-                yield batch.append_column("_rare", pa.ListArray.from_arrays(
-                    pa.array(before[lists.offsets.to_numpy()], pa.int32()),
-                    lists.values.filter(missing)))
-
-        def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            """Put the ids of all words in the order of the words."""
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """Replace the words by runs of ids, and the rare words between the runs."""
             for batch in _pieces(batches):
-                known, of_known = shared.value
-                lists, others = _from_zero(batch["_words"]), batch["_merged"].flatten()
-                place = pc.index_in(lists.values, value_set=known)
-                missing = pc.is_null(place).to_numpy(zero_copy_only=False)
-                place = place.fill_null(0).to_numpy().astype(np.int64)
-                place[missing] = len(known) + np.arange(missing.sum())
-                found = pa.concat_arrays([of_known, others.cast(of_known.type)]).take(pa.array(place))
-                ends = found.offsets.to_numpy()[lists.offsets.to_numpy()]
-                yield batch.drop_columns(["_words", "_merged"]).append_column(
-                    ids, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found.values))
-
-        rare = docs.mapInArrow(find, StructType([
-            *docs.schema.fields, StructField("_rare", ArrayType(StringType()))]))
-        merged = rare.withColumn("_merged", F.transform(
-            "_rare", lambda word: merged_ids(word, self.ranks))).drop("_rare")
+                runs, rare = _runs_and_rare(_from_zero(batch["_words"]), *shared.value)
+                yield (batch.drop_columns(["_words"]).append_column("_runs", runs)
+                       .append_column("_rare", rare))
+
         kept = [f for f in docs.schema.fields if f.name != "_words"]
-        return merged.mapInArrow(join, StructType([
-            *kept, StructField(ids, ArrayType(IntegerType()))]))
+        found = docs.mapInArrow(look_up, StructType([
+            *kept, StructField("_runs", ArrayType(ArrayType(IntegerType()))),
+            StructField("_rare", ArrayType(StringType()))]))
+        # The last run has no word after it.
+        joined = F.flatten(F.zip_with("_runs", "_rare", lambda run, word: F.when(
+            word.isNull(), run).otherwise(F.concat(run, merged_ids(word, self.ranks)))))
+        return found.withColumn(ids, joined).drop("_runs", "_rare")
 
     def decode(self, ids: Column | str) -> Column:
         """Bytes that an array of token ids stands for; null for a null array."""
@@ -163,6 +201,33 @@ class BpeCodec:
         return F.arrow_udf(join, "binary")(ids)
 
 
+def _runs_and_rare(lists: pa.ListArray, known: pa.Array, of_known: pa.ListArray,
+                   ranks: dict[bytes, int]) -> tuple[pa.ListArray, pa.ListArray]:
+    """Ids of the known words of each row, in runs, and the other words, one between two runs."""
+    place = pc.index_in(lists.values, value_set=known)
+    missing = pc.is_null(place).to_numpy(zero_copy_only=False)
+    rare = lists.values.filter(pa.array(missing))
+    parts = missing.astype(np.int64)  # rare parts of each word
+    if (pc.max(pc.binary_length(rare)).as_py() or 0) > LONG_WORD:
+        longest = max(map(len, ranks))
+        cut = [_independent_parts(w, ranks, longest) if len(w) > LONG_WORD else [w]
+               for w in rare.to_pylist()]
+        parts[missing] = [len(p) for p in cut]
+        rare = pa.array([part for p in cut for part in p], pa.string())
+    found = of_known.take(place.drop_null())
+    sizes = np.zeros(len(missing), dtype=np.int64)
+    sizes[~missing] = np.diff(found.offsets.to_numpy())
+    ids_before = np.append(0, np.cumsum(sizes))
+    rare_before = np.append(0, np.cumsum(parts))
+    rows = lists.offsets.to_numpy()
+    # A run ends before each rare part and at the end of each row.
+    ends = np.insert(np.repeat(ids_before[:-1], parts), rare_before[rows[1:]], ids_before[rows[1:]])
+    runs = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), found.flatten())
+    return (pa.ListArray.from_arrays(
+                pa.array(rare_before[rows] + np.arange(len(rows)), pa.int32()), runs),
+            pa.ListArray.from_arrays(pa.array(rare_before[rows], pa.int32()), rare))
+
+
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fewer rows at a time, since a text's words and ids take several times its size."""
     for batch in batches:
@@ -189,8 +254,18 @@ def fit_codec(docs: DataFrame, ranks: dict[bytes, int], frequent: int = FREQUENT
     total = words.agg(F.sum("n")).first()[0] or 0
     known = words.where(F.col("n") > total / frequent).where(F.octet_length("word") <= 64)
     table = known.select("word", merged_ids(F.col("word"), ranks).alias("ids")).toArrow()
-    return BpeCodec(ranks, table["word"].combine_chunks().cast(pa.string()),
-                    table["ids"].combine_chunks().cast(pa.list_(pa.int32())))
+    tokens = {}
+    for token, rank in ranks.items():
+        with suppress(UnicodeDecodeError):  # a part of a character is never a word
+            tokens[token.decode()] = rank
+    names = pa.array(tokens, pa.string())
+    words = table["word"].combine_chunks().cast(pa.string())
+    other = pc.invert(pc.is_in(words, value_set=names))
+    single = pa.ListArray.from_arrays(pa.array(np.arange(len(tokens) + 1), pa.int32()),
+                                      pa.array(tokens.values(), pa.int32()))
+    ids = table["ids"].combine_chunks().cast(pa.list_(pa.int32()))
+    return BpeCodec(ranks, pa.concat_arrays([names, words.filter(other)]),
+                    pa.concat_arrays([single, ids.filter(other)]))
 
 
 def token_digests(docs: DataFrame, codec: BpeCodec) -> DataFrame:
