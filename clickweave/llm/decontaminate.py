@@ -94,7 +94,10 @@ class BenchmarkIndex:
         sizes = np.array([len(c) for c in self.codes], dtype=np.int64)
         self.edits = np.minimum(edit_rate * sizes, np.maximum(sizes - Q, 0) / Q).astype(np.int64)
         self.least = sizes - Q + 1 - Q * self.edits
-        self.short = {c.tobytes(): i for i, c in enumerate(self.codes) if 0 < len(c) < Q}
+        self.short: dict[bytes, list[int]] = {}
+        for i, c in enumerate(self.codes):
+            if 0 < len(c) < Q:
+                self.short.setdefault(c.tobytes(), []).append(i)
         grams = [(qgram_hashes(c), i) for i, c in enumerate(self.codes) if len(c) >= Q]
         hashes = np.concatenate([h for h, _ in grams] or [np.zeros(0, np.uint64)])
         owner = np.concatenate([np.full(len(h), i) for h, i in grams] or [np.zeros(0, np.int64)])
@@ -111,8 +114,7 @@ class BenchmarkIndex:
         text = text or ""
         codes = plain_codes(text)
         if 0 < len(codes) < Q:
-            item = self.short.get(codes.tobytes())
-            return [] if item is None else [(self.ids[item], 0, len(codes), 0)]
+            return [(self.ids[i], 0, len(codes), 0) for i in self.short.get(codes.tobytes(), ())]
         found: dict[tuple[int, int], tuple[int, int, int, int]] = {}
         overlap = 2 * self.longest + Q
         for start in range(0, len(codes), PIECE):
