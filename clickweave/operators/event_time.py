@@ -15,22 +15,27 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.operators.scan import (DEFAULT_ROWS_PER_BLOCK, max_of, running,
-                                       sequence_blocks)
+from clickweave.operators.scan import ROWS_PER_TASK, gathered, max_of, running, sequence_blocks
+
+# Sliding windows are counted in runs of so many, and a task holds so many rows of them.
+WINDOWS_PER_RUN = 256
+WINDOW_ROWS_PER_TASK = 2_000_000
 
 
 def with_max_event_time(df: DataFrame, order_col: str = "arrival_seq",
                         time_col: str = "ts_ms", before_col: str | None = "max_before_ms",
                         through_col: str | None = None,
-                        rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+                        rows_per_block: int = ROWS_PER_TASK, rows: int | None = None) -> DataFrame:
     """Add the largest event time among rows strictly before (and/or up to) each row.
 
     ``before_col`` excludes the row itself (null for the first row);
     ``through_col`` includes it.  Rows with a null time do not move the maximum.
+    ``rows`` is the number of rows, if known.
     """
-    blk = sequence_blocks(df, order_col, rows_per_block)
+    rows = df.count() if rows is None else rows
+    blk = sequence_blocks(df, order_col, rows_per_block, rows)
     out = running(df, [max_of(before_col or "__mb", F.col(time_col))], [order_col], [blk],
-                  inclusive=False)
+                  inclusive=False, rows=rows)
     if through_col:
         out = out.withColumn(through_col, F.greatest(F.col(before_col or "__mb"), F.col(time_col)))
     if before_col is None:
@@ -40,7 +45,7 @@ def with_max_event_time(df: DataFrame, order_col: str = "arrival_seq",
 
 def with_watermark_flags(df: DataFrame, delay_ms: int, order_col: str = "arrival_seq",
                          time_col: str = "ts_ms",
-                         rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+                         rows_per_block: int = ROWS_PER_TASK) -> DataFrame:
     """Per row: ``watermark_ms`` after it and ``is_late`` (behind the watermark before it).
 
     The watermark is the largest event time so far minus the delay minus 1 ms, the
@@ -82,7 +87,7 @@ def late_condition(delay_ms: int, before_col: str = "max_before_ms",
 
 def windowed_clicks(clicks: DataFrame, size_ms: int, slide_ms: int, delay_ms: int,
                     order_col: str = "arrival_seq", time_col: str = "ts_ms",
-                    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+                    rows_per_block: int = ROWS_PER_TASK) -> DataFrame:
     """Click and window pairs with ``max_before_ms`` and an ``is_late`` flag per pair."""
     timed = clicks.where(F.col(time_col).isNotNull())
     timed = with_max_event_time(timed, order_col, time_col, "max_before_ms",
@@ -93,7 +98,7 @@ def windowed_clicks(clicks: DataFrame, size_ms: int, slide_ms: int, delay_ms: in
 
 def kept_window_weights(clicks: DataFrame, size_ms: int, slide_ms: int, delay_ms: int,
                         keep: list[str], order_col: str = "arrival_seq", time_col: str = "ts_ms",
-                        rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+                        rows_per_block: int = ROWS_PER_TASK, run_col: str | None = None) -> DataFrame:
     """Kept (row, window) pairs, pre-aggregated: ``keep`` columns, window bounds, ``weight``.
 
     A click belongs to the windows starting at its last slide start and the
@@ -102,10 +107,15 @@ def kept_window_weights(clicks: DataFrame, size_ms: int, slide_ms: int, delay_ms
     click's time and the largest earlier time.  Clicks are counted per
     (keep columns, slide start, kept) before the fan-out, so the expansion
     multiplies groups, not clicks.
+
+    ``run_col`` names a further column, the run of neighbouring windows that a window is in.  All
+    rows with the same ``keep`` columns and run are then in one task, so that an aggregate per
+    window needs no shuffle of the multiplied rows.  This suits keys with few clicks in a run.
     """
     timed = clicks.where(F.col(time_col).isNotNull())
+    rows = timed.count()
     timed = with_max_event_time(timed, order_col, time_col, "__before",
-                                rows_per_block=rows_per_block)
+                                rows_per_block=rows_per_block, rows=rows)
     t = F.col(time_col)
     fan_out = math.ceil(size_ms / slide_ms)
     last_start = t - F.pmod(t, F.lit(slide_ms))
@@ -119,6 +129,13 @@ def kept_window_weights(clicks: DataFrame, size_ms: int, slide_ms: int, delay_ms
     grouped = (timed.select(*keep, last_start.alias("__last"), kept.alias("__kept"),
                             t.alias("__t"))
                .where(F.col("__kept") > 0))
+    if run_col:
+        earliest = F.col("__last") - (F.col("__kept") - 1) * slide_ms
+        runs = F.sequence(_run_of(earliest, slide_ms), _run_of(F.col("__last"), slide_ms),
+                          F.lit(WINDOWS_PER_RUN * slide_ms).cast("bigint"))
+        keep = [*keep, run_col]
+        grouped = gathered(grouped.withColumn(run_col, F.explode(runs)), rows * fan_out, *keep,
+                           rows_per_task=WINDOW_ROWS_PER_TASK)
     if size_ms % slide_ms:
         # Windows that do not contain the click depend on its exact time.
         grouped = grouped.groupBy(*keep, "__last", "__kept", "__t").agg(
@@ -130,12 +147,19 @@ def kept_window_weights(clicks: DataFrame, size_ms: int, slide_ms: int, delay_ms
            .withColumn("window_end_ms", F.col("window_start_ms") + F.lit(size_ms)))
     if size_ms % slide_ms:
         out = out.where(F.col("window_end_ms") > F.col("__t"))
+    if run_col:
+        out = out.where(_run_of(F.col("window_start_ms"), slide_ms) == F.col(run_col))
     return out.select(*keep, "window_start_ms", "window_end_ms", "weight")
 
 
+def _run_of(start: Column, slide_ms: int) -> Column:
+    """The first start in the run of windows that the window starting at ``start`` is in."""
+    return start - F.pmod(start, F.lit(WINDOWS_PER_RUN * slide_ms))
+
+
 def kept_window_ranges(clicks: DataFrame, size_ms: int, slide_ms: int, delay_ms: int,
                        keep: list[str], order_col: str = "arrival_seq", time_col: str = "ts_ms",
-                       rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+                       rows_per_block: int = ROWS_PER_TASK) -> DataFrame:
     """The windows that keep each click, as the range ``first_ms`` to ``last_ms`` of their starts.
 
     Equal rows are counted in ``weight``.  The late rule always keeps a click's latest windows, so

@@ -36,6 +36,8 @@ STRETCHES = 16
 TAIL = 0.001
 # The sketch of quantiles is right to one in so many rows, well below TAIL.
 SKETCH = 10_000
+# Rows that a task sorts or groups at once.
+ROWS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -63,16 +65,30 @@ def min_of(name: str, expr: Column) -> RunningAgg:
     return RunningAgg(name, "min", expr)
 
 
-def sequence_blocks(df: DataFrame, order_col: str,
-                    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> Column:
+def gathered(df: DataFrame, rows: int, *cols: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Bring rows with equal ``cols`` into one task, with more tasks the more ``rows`` there are.
+
+    Shuffles that Spark plans have a set number of tasks, so that each one's share, and the memory to
+    sort or group it, grows with the table.
+    """
+    spark = df.sparkSession
+    tasks = math.ceil(rows / rows_per_task)
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return df.repartition(*cols)
+    return df.repartition(max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))), *cols)
+
+
+def sequence_blocks(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                    rows: int | None = None) -> Column:
     """Block number of an integer order column, for blocks of about ``rows_per_block`` rows.
 
     Blocks follow the order and stay below MAX_BLOCKS or a few more.  A sketch of the column's
     quantiles cuts it into stretches with a known part of the rows, and each stretch into blocks of
     equal width.  So values far from all others, or dense and sparse times, leave most blocks near
     their size: one block holds a sixteenth of the rows at most, and the ends a thousandth.
+    ``rows`` is their number, if known.
     """
-    n = df.agg(F.count(order_col)).first()[0]
+    n = df.agg(F.count(order_col)).first()[0] if rows is None else rows
     blocks = min(MAX_BLOCKS, math.ceil(n / rows_per_block))
     if blocks <= 1:
         return F.lit(0).cast("bigint")
@@ -136,12 +152,13 @@ def _merge_agg(kind: str, expr: Column) -> Column:
 
 def running(df: DataFrame, aggs: list[RunningAgg], order_cols: list[str],
             block_cols: list[Column], keys: list[str] | None = None,
-            inclusive: bool = True) -> DataFrame:
+            inclusive: bool = True, rows: int | None = None) -> DataFrame:
     """Add running aggregates per key in ``order_cols`` order.
 
     ``block_cols`` must be non-decreasing along ``order_cols`` (a block is a run of
     consecutive rows in that order).  With ``inclusive`` the row itself counts;
     otherwise only rows strictly before it.  Keys may be null; nulls form a group.
+    If the number of ``rows`` is given, the blocks are spread over as many tasks as it needs.
     """
     keys = list(keys or [])
     blk_names = [f"__b{i}" for i in range(len(block_cols))]
@@ -154,15 +171,18 @@ def running(df: DataFrame, aggs: list[RunningAgg], order_cols: list[str],
     for i, a in enumerate(aggs):
         work = work.withColumn(f"__x{i}", a.expr)
 
+    # One row per key and block, summed in each task before the shuffle.
+    totals = work.groupBy(*part).agg(
+        *[_window_agg(a.kind, F.col(f"__x{i}")).alias(f"__t{i}") for i, a in enumerate(aggs)])
+
+    if rows is not None:
+        work = gathered(work, rows, *part)
     frame_end = Window.currentRow if inclusive else -1
     in_block = (Window.partitionBy(*part).orderBy(*order_cols)
                 .rowsBetween(Window.unboundedPreceding, frame_end))
     for i, a in enumerate(aggs):
         work = work.withColumn(f"__r{i}", _window_agg(a.kind, F.col(f"__x{i}")).over(in_block))
 
-    # One row per key and block, summed in each task before the shuffle.
-    totals = work.groupBy(*part).agg(
-        *[_window_agg(a.kind, F.col(f"__x{i}")).alias(f"__t{i}") for i, a in enumerate(aggs)])
     before = Window.partitionBy(*key_cols) if key_cols else Window.partitionBy()
     before = before.orderBy(*blk_names).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(

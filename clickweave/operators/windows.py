@@ -23,17 +23,20 @@ def _weight(pairs: DataFrame, weight: str | None):
 
 
 def window_uv_pv(pairs: DataFrame, key: str | None = None, visitor: str = "user_name",
-                 with_users: bool = False, weight: str | None = None) -> DataFrame:
+                 with_users: bool = False, weight: str | None = None,
+                 run_col: str | None = None) -> DataFrame:
     """pv (rows) and uv (distinct non-null visitors) per window, optionally per key.
 
     ``pairs`` holds one row per kept (row, window), or pre-aggregated rows whose
     ``weight`` column counts rows.  With ``with_users`` the sorted distinct
-    visitors are returned as ``users``.
+    visitors are returned as ``users``.  ``run_col`` is the run of each window, if a
+    visitor's rows of a run are in one task already.
     """
     group = ([key] if key else []) + WINDOW_COLS
     if key == visitor:
         # Under a visitor key each group holds exactly one visitor.
-        return (pairs.groupBy(*group).agg(_weight(pairs, weight).alias("pv"))
+        runs = [run_col] if run_col else []
+        return (pairs.groupBy(*group, *runs).agg(_weight(pairs, weight).alias("pv")).drop(*runs)
                 .withColumn("uv", F.lit(1).cast("bigint")))
     per_visitor = pairs.groupBy(*group, visitor).agg(_weight(pairs, weight).alias("__n"))
     aggs = [F.sum("__n").alias("pv"), F.count(visitor).alias("uv")]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from clickweave.functions.text import window_report_line
 from clickweave.operators.event_time import (kept_window_ranges, kept_window_weights,
                                              windowed_clicks)
-from clickweave.operators.scan import DEFAULT_ROWS_PER_BLOCK
+from clickweave.operators.scan import ROWS_PER_TASK
 from clickweave.operators.windows import (WindowFold, range_uv_pv, top_per_window, window_accumulate,
                                           window_apply_column, window_counts_per_key,
                                           window_pv_approx_uv, window_uv_pv)
@@ -27,7 +27,7 @@ HOUR_MS = 3_600_000
 
 
 def kept_pairs(spark: SparkSession, data_dir: str, size_ms: int, slide_ms: int,
-               delay_ms: int, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+               delay_ms: int, rows_per_block: int = ROWS_PER_TASK) -> DataFrame:
     """(click, window) pairs that the late rule keeps."""
     clicks = click_log(spark, data_dir).select("arrival_seq", "user_name", "url", "ts_ms")
     pairs = windowed_clicks(clicks, size_ms, slide_ms, delay_ms, rows_per_block=rows_per_block)
@@ -35,10 +35,10 @@ def kept_pairs(spark: SparkSession, data_dir: str, size_ms: int, slide_ms: int,
 
 
 def kept_weights(spark: SparkSession, data_dir: str, size_ms: int, slide_ms: int,
-                 delay_ms: int) -> DataFrame:
+                 delay_ms: int, run_col: str | None = None) -> DataFrame:
     """Kept (user, window) click counts, pre-aggregated before the window fan-out."""
     clicks = click_log(spark, data_dir).select("arrival_seq", "user_name", "ts_ms")
-    return kept_window_weights(clicks, size_ms, slide_ms, delay_ms, ["user_name"])
+    return kept_window_weights(clicks, size_ms, slide_ms, delay_ms, ["user_name"], run_col=run_col)
 
 
 def tumbling_user_click_count(spark: SparkSession, data_dir: str,
@@ -80,9 +80,9 @@ def window_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _per_user_ratio(spark: SparkSession, data_dir: str, size_ms: int, slide_ms: int,
                     delay_ms: int) -> DataFrame:
-    pairs = kept_weights(spark, data_dir, size_ms, slide_ms, delay_ms)
+    pairs = kept_weights(spark, data_dir, size_ms, slide_ms, delay_ms, run_col="run")
     pairs = pairs.where(F.col("user_name").isNotNull())
-    return window_uv_pv(pairs, key="user_name", weight="weight")
+    return window_uv_pv(pairs, key="user_name", weight="weight", run_col="run")
 
 
 def _ratio_over_all(spark: SparkSession, data_dir: str, size_ms: int, slide_ms: int,
