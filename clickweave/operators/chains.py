@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickweave.operators.scan import gathered
+
 # The end of a step that lasts for good, and of one that isn't there.
 NEVER, NOTHING = (1 << 63) - 1, -(1 << 63)
 PASSAGE = ["name", "block", "at", "until", "label", "n"]
@@ -143,13 +145,14 @@ def _finished(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def follow_chains(rows: DataFrame, key: str, at: Column, until: Column, label: Column, n: Column,
-                  block: Column) -> DataFrame:
+                  block: Column, count: int) -> DataFrame:
     """The steps of each key's chain: key, until, label and total.
 
     A step begins at a key's first row, and at the first row after each step.  ``total`` sums ``n``
     over the key's rows up to the end of the step.  ``at`` orders a key's rows; those with one
     ``at`` must agree in ``until``, which is at least ``at``, or NEVER, and in ``label``, a number
-    to hand on.  ``block`` must not fall as ``at`` grows, and bounds the rows that a task holds.
+    to hand on.  ``block`` must not fall as ``at`` grows, and bounds the rows of a key that a task
+    holds.  ``count`` is about the number of rows, which sets the number of tasks.
     Rows without a key or place are left out.
     """
     rows = rows.select(F.col(key).alias("name"), *(
@@ -157,11 +160,11 @@ def follow_chains(rows: DataFrame, key: str, at: Column, until: Column, label: C
             ("block", block), ("at", at), ("until", until), ("label", label), ("n", n))))
     kind = rows.schema["name"].dataType.simpleString()
     # Stated here, the join's own filters are the same on both sides, which then share one shuffle.
-    rows = (rows.where("name IS NOT NULL AND block IS NOT NULL").repartition("name", "block")
+    rows = (gathered(rows.where("name IS NOT NULL AND block IS NOT NULL"), count, "name", "block")
             .groupBy("name", "block", "at", "until", "label").agg(F.sum("n").alias("n"))
             .sortWithinPartitions("name", "block", "at"))
     passages = rows.mapInPandas(_passages, f"name {kind}, " + ", ".join(f"{c} long" for c in PASSAGE[1:]))
-    links = passages.repartition("name").sortWithinPartitions("name", "block", "at").mapInPandas(
+    links = gathered(passages, count, "name").sortWithinPartitions("name", "block", "at").mapInPandas(
         _linked, f"name {kind}, block long, from_until long, from_label long, before long, is_last boolean")
     steps = (rows.join(links, ["name", "block"]).sortWithinPartitions("name", "block", "at")
              .mapInPandas(_finished, f"name {kind}, until long, label long, total long"))

@@ -48,7 +48,7 @@ def deadline_chain_reports(clicks: DataFrame, key: str, delay_ms: int, time_col:
     """
     deadline = F.col(time_col) + F.lit(delay_ms)
     steps = follow_chains(clicks, key, F.col(time_col), deadline, deadline, F.lit(1),
-                          F.col(time_col) - F.pmod(F.col(time_col), F.lit(block_ms)))
+                          F.col(time_col) - F.pmod(F.col(time_col), F.lit(block_ms)), clicks.count())
     return steps.select(key, F.col("until").alias("deadline_ms"), F.col("total").alias("pv"))
 
 
@@ -71,8 +71,9 @@ def as_fired_reports(clicks: DataFrame, key: str, delay_ms: int, order_col: str
     time, in blocks.  Each key's chain is followed in blocks of arrival order.
     """
     timed = clicks.where(F.col(time_col).isNotNull())
+    count = timed.count()
     maxima = with_max_event_time(timed.select(order_col, time_col), order_col, time_col,
-                                 before_col=None, through_col="__m")
+                                 before_col=None, through_col="__m", rows=count)
     marks = maxima.select((-F.col("__m")).alias("__v"), F.lit(0).alias("__kind"),
                           F.col(order_col).alias("__s"),
                           F.lit(None).cast("bigint").alias("__q"))
@@ -91,6 +92,6 @@ def as_fired_reports(clicks: DataFrame, key: str, delay_ms: int, order_col: str
                                          F.greatest(F.col(order_col), F.col("__fire_from")))))
     fired = F.coalesce("__fire", F.lit(NEVER))
     steps = follow_chains(cand, key, F.col(order_col), fired, F.col(time_col) + F.lit(delay_ms),
-                          F.lit(1), sequence_blocks(timed, order_col, rows_per_block))
+                          F.lit(1), sequence_blocks(timed, order_col, rows_per_block, count), count)
     return steps.select(key, F.col("label").alias("deadline_ms"), F.col("total").alias("pv"),
                         F.when(F.col("until") != NEVER, F.col("until")).alias("fired_after_seq"))

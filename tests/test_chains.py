@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from clickweave.operators.timers import as_fired_reports, deadline_chain_reports
+from tests.test_task_sizes import many_clicks, tasks_by
 
 DELAY = 10_000
 CLICKS = "arrival_seq long, user_name string, ts_ms long"
@@ -63,3 +64,9 @@ def test_no_clicks_no_reports(spark):
     nothing = spark.createDataFrame([], CLICKS)
     assert deadline_chain_reports(nothing, "user_name", DELAY).isEmpty()
     assert as_fired_reports(nothing, "user_name", DELAY).isEmpty()
+
+
+def test_chains_of_many_clicks_use_more_tasks(spark):
+    out = deadline_chain_reports(many_clicks(spark, 6_000_000), "user_name", DELAY)
+    found = tasks_by(out, "name")
+    assert len(found) >= 3 and set(found) == {12}
