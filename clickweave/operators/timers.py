@@ -14,8 +14,9 @@ from clickweave.operators.chains import NEVER, follow_chains
 from clickweave.operators.event_time import with_max_event_time
 from clickweave.operators.scan import DEFAULT_ROWS_PER_BLOCK, min_of, running, sequence_blocks
 
-# A key's chain of deadlines is followed in blocks of an hour.
-CHAIN_BLOCK_MS = 3_600_000
+# A key's chain of deadlines is followed in blocks of ten minutes.  Even a click in each of their
+# milliseconds gives a block no more rows, or hardly more, than a task has anyway.
+CHAIN_BLOCK_MS = 600_000
 
 
 def delay_timer_records(clicks: DataFrame, delay_ms: int, time_col: str = "ts_ms",

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from clickweave.operators import timers
 from clickweave.operators.event_time import WINDOWS_PER_RUN, kept_window_weights
 from clickweave.operators.windows import window_uv_pv
 
@@ -49,3 +50,18 @@ def test_sliding_windows_over_the_borders_of_runs(spark, start):
     df = spark.createDataFrame(clicks, "arrival_seq long, user_name string, ts_ms long")
     found = windows_per_user(df).select("user_name", "window_start_ms", "window_end_ms", "pv", "uv")
     assert sorted(map(tuple, found.collect())) == sorted((*k, n, 1) for k, n in want.items())
+
+
+def test_a_busy_user_is_followed_in_small_blocks(spark, monkeypatch):
+    follow, sizes = timers.follow_chains, []
+
+    def measured(rows, key, at, until, label, n, block, count):
+        sizes.extend(r["count"] for r in rows.groupBy(key, block).count().collect())
+        return follow(rows, key, at, until, label, n, block, count)
+
+    monkeypatch.setattr(timers, "follow_chains", measured)
+    clicks = spark.range(2_000_000).selectExpr("concat('u', id % 1) AS user_name", "id AS ts_ms")
+    found = timers.deadline_chain_reports(clicks, "user_name", 10_000).collect()
+    assert max(sizes) <= 600_000
+    deadlines = range(10_000, 2_010_000, 10_001)
+    assert sorted(map(tuple, found)) == [("u0", d, min(d + 1, 2_000_000)) for d in deadlines]
