@@ -8,7 +8,6 @@ they stand, by the same expression that encoded the frequent ones.
 from __future__ import annotations
 
 import base64
-import json
 from collections.abc import Callable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass
@@ -27,13 +26,15 @@ from clickweave.llm.shared import shared_table
 SPLIT = r"""(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A frequent word makes up at least one in so many words, so there are never more of them.
 FREQUENT = 1 << 24
-PAIR_BUCKETS = 1 << 15
+PAIR_BUCKETS = 1 << 14
 PIECE_ROWS = 2000
 # Rows of more tokens join all equal pairs at once.
 LONG_ROW = 256
 # Longer rare words are first cut where no token reaches across.
 LONG_WORD = 64
-FIRST_CHAR = 0x10000
+# Tokens are written as characters from here on, without the surrogates.
+FIRST_CHAR = 0x100
+SURROGATES = range(0xD800, 0xE000)
 NO_TOKEN = chr(0x10FFFF)
 
 
@@ -70,7 +71,26 @@ def last_merges(ranks: dict[bytes, int]) -> dict[tuple[int, int], int]:
 
 def _char(token: int) -> str:
     """The character that stands for a token in a row of tokens; their order is that of the ids."""
-    return chr(FIRST_CHAR + token)
+    code = FIRST_CHAR + token
+    return chr(code if code < SURROGATES.start else code + len(SURROGATES))
+
+
+def _token(char: Column) -> Column:
+    """The token that a character stands for."""
+    return F.ascii(char) - F.when(char < chr(SURROGATES.stop), FIRST_CHAR).otherwise(
+        FIRST_CHAR + len(SURROGATES))
+
+
+def pair_table(ranks: dict[bytes, int]) -> str:
+    """Buckets of token pairs, each followed by a dot and the token that it forms.
+
+    Spark writes a literal into every description of a plan, many times over, so this is kept short.
+    """
+    buckets = [NO_TOKEN] * PAIR_BUCKETS  # what a search for any other pair finds
+    for (a, b), token in last_merges(ranks).items():
+        pair = _char(a) + _char(b)
+        buckets[xxhash.xxh64_intdigest(pair.encode(), 42) % PAIR_BUCKETS] += f"{pair}.{_char(token)}"
+    return " ".join(buckets)
 
 
 def merged_ids(word: Column, ranks: dict[bytes, int]) -> Column:
@@ -80,17 +100,12 @@ def merged_ids(word: Column, ranks: dict[bytes, int]) -> Column:
     would form with the next.  Each step of the fold joins the pair with the lowest rank and looks
     up its two new neighbours only, until no pair has a rank.
     """
-    buckets: list[dict[str, str]] = [{} for _ in range(PAIR_BUCKETS)]
-    for (a, b), token in last_merges(ranks).items():
-        pair = _char(a) + _char(b)
-        buckets[xxhash.xxh64_intdigest(pair.encode(), 42) % PAIR_BUCKETS][pair] = _char(token)
-    # Looking a key up in a Spark map reads all its keys, so the literal is many small maps.
-    table = F.from_json(F.lit(json.dumps(buckets)), "array<map<string,string>>")
+    table = F.split(F.lit(pair_table(ranks)), " ")
     octets = "".join(map(chr, range(256)))
     row = F.translate(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), octets,
                       "".join(_char(ranks[bytes([i])]) for i in range(256)))
-    # The dot in front joins with nothing, so that each pair has a neighbour on its left.
-    return _let(table, lambda by_slot: _fold_merges(F.concat(F.lit("."), row), by_slot))
+    # The dots join with nothing, so that each pair has a neighbour on either side.
+    return _let(table, lambda by_slot: _fold_merges(F.concat(F.lit("."), row, F.lit(".")), by_slot))
 
 
 def _fold_merges(row: Column, table: Column) -> Column:
@@ -98,7 +113,9 @@ def _fold_merges(row: Column, table: Column) -> Column:
 
     def joined(pair: Column) -> Column:
         slot = F.xxhash64(pair).bitwiseAND(F.lit(PAIR_BUCKETS - 1)).cast("int")
-        return F.coalesce(F.try_element_at(F.get(table, slot), pair), none)
+        found = F.call_function("substring_index", F.get(table, slot),
+                                F.concat(pair, F.lit(".")), F.lit(-1))
+        return F.coalesce(F.left(found, F.lit(1)), none)
 
     def state(tokens: Column) -> Column:
         pairs = _let(F.split(tokens, ""), lambda chars: F.transform(
@@ -127,8 +144,7 @@ def _fold_merges(row: Column, table: Column) -> Column:
 
     return F.aggregate(
         F.sequence(F.lit(1), F.length(row)), _let(row, state), step,
-        lambda end: F.transform(F.split(F.substring(end["row"], 2, (1 << 31) - 1), ""),
-                                lambda token: F.ascii(token) - FIRST_CHAR))
+        lambda end: F.transform(F.split(F.btrim(end["row"], F.lit(".")), ""), _token))
 
 
 def _independent_parts(word: str, ranks: dict[bytes, int], longest: int) -> list[str]:
