@@ -14,8 +14,9 @@ from tokenizers import Tokenizer
 
 # A run of visible characters with the space before it, or white space as the tokenizer cuts it.
 WORD = re.compile(r" ?\S+|\s+(?!\S)|\s")
-# Words kept at most: some 150 MB.
-CACHED_WORDS = 700_000
+# Words kept at most: some 120 MB.  Together with the new words of a few texts they stay below two
+# thirds of 2**20, from where on Python would take twice the memory for the table.
+CACHED_WORDS = 650_000
 # Longer words are encoded each time.
 CACHED_LENGTH = 64
 

@@ -17,10 +17,13 @@ from __future__ import annotations
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,7 +36,8 @@ HEAD, TAIL = 12, 4
 # Characters of text that go to one file, about.
 FILE_CHARS = 128_000_000
 GROUP_CHARS = 1_000_000
-READ_BYTES = 32_000_000
+# Bytes read at once.  Their ids exist several times over on the way to Spark, in both processes.
+READ_BYTES = 4_000_000
 
 INDEX = ("doc_id long, file string, shard long, offset long, n_bytes long, n_tokens long, "
          "before long, id_bytes int")
@@ -81,7 +85,7 @@ def write_token_records(docs: DataFrame, tokenizer_json: str, end_id: int, folde
     chars = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shared = spark.sparkContext.broadcast(tokenizer_json)
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _open(folder)
         encoder, out = WordEncoder(shared.value), None
         end = np.array([end_id], encoder.dtype).tobytes()
@@ -89,17 +93,19 @@ def write_token_records(docs: DataFrame, tokenizer_json: str, end_id: int, folde
         name = f"ids-{uuid.uuid4().hex}.rec"
         for batch in batches:
             out = out or store.open_output_stream(f"{root}/{name}")
-            texts = batch["text"].tolist()
-            for start, stop in text_groups([len(t) for t in texts], GROUP_CHARS):
-                data = [ids + end for ids in encoder.encode(texts[start:stop])]
+            doc_ids, texts = batch.column("doc_id"), batch.column("text")
+            # Only the texts at hand become Python strings.
+            for start, stop in text_groups(pc.utf8_length(texts).to_pylist(), GROUP_CHARS):
+                data = [ids + end for ids in encoder.encode(texts[start:stop].to_pylist())]
                 out.write(b"".join(map(frame, data)))
                 tokens = np.array([len(x) // width for x in data])
                 sizes = tokens * width + HEAD + TAIL
-                yield pd.DataFrame({
-                    "doc_id": batch["doc_id"].iloc[start:stop], "file": name, "shard": 0,
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": doc_ids[start:stop].cast(pa.int64()), "file": [name] * len(data),
+                    "shard": np.zeros(len(data), np.int64),
                     "offset": offset + np.cumsum(sizes) - sizes, "n_bytes": sizes,
                     "n_tokens": tokens, "before": before + np.cumsum(tokens) - tokens,
-                    "id_bytes": width})
+                    "id_bytes": np.full(len(data), width, np.int32)})
                 offset, before = offset + int(sizes.sum()), before + int(tokens.sum())
         if out:
             out.close()
@@ -110,7 +116,7 @@ def write_token_records(docs: DataFrame, tokenizer_json: str, end_id: int, folde
     cores = spark.sparkContext.defaultParallelism
     shards = max(1, round(chars / file_chars), min(cores, round(chars / 1_000_000)))
     index = (docs.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
-             .mapInPandas(write, INDEX).withColumn("shard", F.spark_partition_id().cast("long")))
+             .mapInArrow(write, INDEX).withColumn("shard", F.spark_partition_id().cast("long")))
     index.write.parquet(f"{folder}/index")
     return spark.read.parquet(f"{folder}/index")
 
@@ -125,32 +131,34 @@ def token_starts(index: DataFrame) -> DataFrame:
             .withColumn("start", F.col("first") + F.col("before")).drop("first"))
 
 
+def read_blocks(folder: str, index: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Read and check the records of index rows, about ``READ_BYTES`` at once; adds ``ids``."""
+    store, root = _open(folder)
+    for batch in index:
+        for name, rows in batch.groupby("file", sort=False):
+            rows = rows.sort_values("offset")
+            with store.open_input_file(f"{root}/{name}") as source:
+                for a, b in text_groups(rows["n_bytes"].tolist(), READ_BYTES):
+                    part = rows.iloc[a:b]
+                    first = int(part["offset"].iloc[0])
+                    last = int(part["offset"].iloc[-1] + part["n_bytes"].iloc[-1])
+                    # Records that lie together are read at once.
+                    near = last - first <= 2 * int(part["n_bytes"].sum())
+                    block = memoryview(source.read_at(last - first, first)) if near else None
+                    ids = []
+                    for offset, size, width in zip(part["offset"], part["n_bytes"],
+                                                   part["id_bytes"]):
+                        record = (block[offset - first:offset - first + size] if near
+                                  else source.read_at(size, offset))
+                        data = np.frombuffer(unframe(record), f"<u{width}")
+                        ids.append(data.astype("<u4").tobytes())
+                    yield part.assign(ids=ids)
+
+
 def read_token_records(index: DataFrame, folder: str) -> DataFrame:
     """Read the records an index names and check them; adds ``ids``, little-endian 32-bit ids."""
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, root = _open(folder)
-        for batch in batches:
-            for name, rows in batch.groupby("file", sort=False):
-                rows = rows.sort_values("offset")
-                with store.open_input_file(f"{root}/{name}") as source:
-                    for a, b in text_groups(rows["n_bytes"].tolist(), READ_BYTES):
-                        part = rows.iloc[a:b]
-                        first = int(part["offset"].iloc[0])
-                        last = int(part["offset"].iloc[-1] + part["n_bytes"].iloc[-1])
-                        # Records that lie together are read at once.
-                        near = last - first <= 2 * int(part["n_bytes"].sum())
-                        block = memoryview(source.read_at(last - first, first)) if near else None
-                        ids = []
-                        for offset, size, width in zip(part["offset"], part["n_bytes"],
-                                                       part["id_bytes"]):
-                            record = (block[offset - first:offset - first + size] if near
-                                      else source.read_at(size, offset))
-                            data = np.frombuffer(unframe(record), f"<u{width}")
-                            ids.append(data.astype("<u4").tobytes())
-                        yield part.assign(ids=ids)
-
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in index.schema)
-    return index.mapInPandas(read, f"{schema}, ids binary")
+    return index.mapInPandas(partial(read_blocks, folder), f"{schema}, ids binary")
 
 
 def token_record_report(docs: DataFrame, tokenizer_json: str, end_id: int,
